@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import udtf
 
+from keyflow.session import ship_library
+
 
 class Mapper(Protocol):
     """User mapper: ``setup`` and ``cleanup`` run once per partition."""
@@ -56,6 +58,7 @@ def custom_mapper(df: DataFrame, make_mapper: Callable[[], Mapper], schema: T.St
     before the first record and ``cleanup`` (which may emit final rows) after the last.
     Rows travel as Arrow batches, so 64-bit integers keep their exact values.
     """
+    ship_library(df.sparkSession)
     out_schema = _schema_of(schema)
     arrow_schema = pa.schema([pa.field(f.name, _to_arrow_type(f.dataType)) for f in out_schema.fields])
 
@@ -92,6 +95,7 @@ def combine_in_partition(df: DataFrame, keys: Sequence[str], combine: Callable[[
     ``max_keys`` partials are held at once; when full, they are emitted and the
     fold starts again, so memory stays bounded and the answer is unchanged.
     """
+    ship_library(df.sparkSession)
     schema = df.select(*keys, value).schema
     arrow_schema = pa.schema([pa.field(f.name, _to_arrow_type(f.dataType)) for f in schema.fields])
     key_names = list(keys)
@@ -122,6 +126,7 @@ def combine_in_partition(df: DataFrame, keys: Sequence[str], combine: Callable[[
 def reduce_groups_arrow(df: DataFrame, keys: Sequence[str], reduce: Callable[[tuple, Iterator[pa.RecordBatch]], Iterable[tuple]],
                         schema: T.StructType | str) -> DataFrame:
     """Run a user reducer over each key's records, streamed as Arrow batches in no particular order."""
+    ship_library(df.sparkSession)
     out_schema = _schema_of(schema)
     arrow_schema = pa.schema([pa.field(f.name, _to_arrow_type(f.dataType)) for f in out_schema.fields])
 
@@ -151,6 +156,7 @@ def custom_reducer(df: DataFrame, keys: Sequence[str], order: Sequence[str], mak
     ``order``; a fresh reducer receives one key's records one at a time and
     emits rows when the key ends.
     """
+    ship_library(df.sparkSession)
     out_schema = _schema_of(schema)
 
     class _Reduce:

@@ -58,23 +58,35 @@ def write_replacing(
     fmt: str = "parquet",
     inputs: list[str] | None = None,
     partition_by: list[str] | None = None,
+    sort_by: list | None = None,
+    preserve_layout: bool = False,
     **options: str,
 ) -> None:
     """Replace ``output`` with the rows of ``df``.
 
-    The rows are first written in full to a new sibling folder.  Only when that
-    succeeded is the output replaced (Spark's overwrite mode) from the staged
-    copy, so a failing job never destroys the previous output.  The staged
-    copy is removed afterwards.  ``inputs`` (default: the files ``df`` reads)
-    must not overlap ``output``.
+    The rows are first written in full to a new sibling folder, so a failing
+    job never touches the previous output.  When there is no previous output
+    (and the format is Parquet) the staged folder is simply renamed into
+    place.  Otherwise the output is replaced with Spark's overwrite mode from
+    the staged copy (re-sorted by ``sort_by`` if given, or recomputed from
+    ``df`` when ``preserve_layout`` asks to keep its files and their order),
+    and the staged copy is removed.  ``inputs`` (default: the files ``df``
+    reads) must not overlap ``output``.
     """
     spark = df.sparkSession
     check_output(spark, output, inputs if inputs is not None else input_roots(df))
     staging = f"{output.rstrip('/')}.__staging-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(staging)
+    stage_writer = df.write.mode("errorifexists")
+    if partition_by:
+        stage_writer = stage_writer.partitionBy(*partition_by)
+    stage_writer.parquet(staging)
     try:
-        staged = spark.read.parquet(staging)
-        writer = staged.write.mode("overwrite").format(fmt).options(**options)
+        if fmt == "parquet" and not options and not fs.exists(spark, output) and fs.rename(spark, staging, output):
+            return
+        source = df if preserve_layout else spark.read.parquet(staging)
+        if sort_by and not preserve_layout:
+            source = source.orderBy(*sort_by)
+        writer = source.write.mode("overwrite").format(fmt).options(**options)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(output)
