@@ -86,6 +86,8 @@ def write_replacing(
         source = df if preserve_layout else spark.read.parquet(staging)
         if sort_by and not preserve_layout:
             source = source.orderBy(*sort_by)
+        if fmt == "text" and "value" in source.columns:
+            source = source.select("value")
         writer = source.write.mode("overwrite").format(fmt).options(**options)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
