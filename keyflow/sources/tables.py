@@ -119,32 +119,64 @@ class VersionedTable:
         names = [n for n in fs.list_names(self.spark, self._commits) if n.isdigit()]
         return max((int(n) for n in names), default=0)
 
-    def data_path(self, version: int | None = None) -> str | None:
+    def _commit_record(self, version: int) -> dict | None:
+        import json
+
+        text = fs.read_small_file(self.spark, f"{self._commits}/{version:020d}")
+        if not text:
+            return None
+        text = text.strip()
+        return json.loads(text) if text.startswith("{") else {"folder": text, "meta": {}}
+
+    def data_path(self, version: int | None = None, part: str | None = None) -> str | None:
         v = self.version() if version is None else version
         if v == 0:
             return None
-        folder = fs.read_small_file(self.spark, f"{self._commits}/{v:020d}")
-        return f"{self.path}/{folder.strip()}" if folder else None
+        record = self._commit_record(v)
+        if record is None:
+            return None
+        base = f"{self.path}/{record['folder']}"
+        return f"{base}/{part}" if part else base
+
+    def meta(self, version: int | None = None) -> dict:
+        """Metadata stored with a committed version (empty when there is none)."""
+        v = self.version() if version is None else version
+        record = self._commit_record(v) if v else None
+        return dict(record.get("meta", {})) if record else {}
 
     def exists(self) -> bool:
         return self.version() > 0
 
-    def read(self, version: int | None = None) -> DataFrame:
-        where = self.data_path(version)
+    def read(self, version: int | None = None, part: str | None = None) -> DataFrame:
+        where = self.data_path(version, part)
         if where is None:
             raise FileNotFoundError(f"table {self.path!r} has no committed version")
         return self.spark.read.parquet(where)
 
-    def commit(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as the next version and publish it; returns the new version."""
+    def read_parts(self, part: str, upto: int | None = None) -> list[str]:
+        """Folders of ``part`` in every committed version up to ``upto`` (for append-style parts)."""
+        last = self.version() if upto is None else upto
+        return [p for p in (self.data_path(v, part) for v in range(1, last + 1)) if p is not None]
+
+    def commit(self, df: DataFrame | dict, partition_by: list[str] | None = None, meta: dict | None = None) -> int:
+        """Write the next version and publish it; returns the new version.
+
+        ``df`` is one DataFrame, or a dict of named parts written side by side
+        and published together by the same commit file.
+        """
+        import json
+
         nxt = self.version() + 1
         folder = f"v{nxt:020d}-{uuid.uuid4().hex[:12]}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.path}/{folder}")
+        parts = df if isinstance(df, dict) else {None: df}
+        for name, frame in parts.items():
+            writer = frame.write.mode("errorifexists")
+            if partition_by and name is None:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(f"{self.path}/{folder}" + (f"/{name}" if name else ""))
         fs.mkdirs(self.spark, self._commits)
-        if not fs.write_small_file(self.spark, f"{self._commits}/{nxt:020d}", folder):
+        record = json.dumps({"folder": folder, "meta": meta or {}})
+        if not fs.write_small_file(self.spark, f"{self._commits}/{nxt:020d}", record):
             raise RuntimeError(f"table {self.path!r}: version {nxt} was committed by another writer")
         return nxt
 
