@@ -249,8 +249,8 @@ def check_user_shards(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-PARTITION_AND_SORT_SHARDS_SQL = """SELECT user_id, count(DISTINCT event_id) AS rows, 1::BIGINT AS files, true AS sorted
-FROM interaction_log GROUP BY user_id"""
+PARTITION_AND_SORT_SHARDS_SQL = "WITH " + common.EVENTS_ONCE_SQL + """
+SELECT user_id, count(*) AS rows, 1::BIGINT AS files, true AS sorted FROM events_once GROUP BY user_id"""
 
 
 def partition_and_sort_shards(spark: SparkSession, data_dir: str) -> DataFrame:
