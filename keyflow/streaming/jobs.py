@@ -273,3 +273,39 @@ def session_windows(spark: SparkSession, source_dir: str, out_dir: str, checkpoi
     run_until_caught_up(out.writeStream.outputMode("append").format("parquet").option("path", out_dir)
                         .option("checkpointLocation", checkpoint_dir))
     return spark.read.parquet(out_dir)
+
+
+def recommend_refresh(spark: SparkSession, source_dir: str, weights: DataFrame, nbrs: DataFrame, table_dir: str,
+                      checkpoint_dir: str, n: int = 10, files_per_batch: int = 1) -> DataFrame:
+    """Keep every active user's top-``n`` list current as interactions stream in.
+
+    Each micro-batch merges its newly arrived events into the stored
+    preference table (as :func:`preferences_upsert`), then rescores only the
+    users those events belong to: their full preferences times the neighbour
+    table ``nbrs`` (``item_a, rank, item_b, sim``, typically rebuilt by the
+    batch recommender), seen items removed.  Their old lists are replaced in
+    the same commit; other users' lists are kept.  Returns
+    ``user_id, rank, item_id, score``.
+    """
+    table = VersionedTable(spark, table_dir)
+    w = weights.select(normalise_action("action").alias("action"), F.col("weight").cast("long").alias("weight"))
+    no_recs = spark.createDataFrame([], "user_id long, rank int, item_id long, score double")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        def parts():
+            new = first_copies(batch, _seen_ids(table))
+            clean = new.join(w, "action").where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
+            delta = itemcf.preferences(clean, with_last_ts=True)
+            prefs = merge_preferences(table.read(part="prefs") if table.exists() else _empty_prefs(spark), delta)
+            active = delta.select("user_id").distinct()
+            active_prefs = prefs.join(active, "user_id", "left_semi")
+            fresh = itemcf.top_n(itemcf.scores(itemcf.partial_scores(active_prefs, nbrs)), active_prefs, n)
+            kept = table.read(part="recs").join(active, "user_id", "left_anti") if table.exists() else no_recs
+            recs = kept.unionByName(fresh.select("user_id", "rank", "item_id", F.col("score").cast("double")))
+            return {"prefs": prefs, "seen": new.select("event_id"), "recs": recs}
+
+        _merge_once(table, batch_id, parts)
+
+    log = read_stream(spark, source_dir, INTERACTION_LOG, files_per_batch)
+    run_until_caught_up(log.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge))
+    return table.read(part="recs") if table.exists() else no_recs
