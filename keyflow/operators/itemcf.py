@@ -84,11 +84,19 @@ def cooccurrence(history: DataFrame) -> DataFrame:
     """n(a, b) = number of users whose history holds both a and b; a = b included.
 
     A self-join on the user key: both sides share one shuffle, and adaptive
-    execution splits users with long histories across tasks.
+    execution splits users with long histories across tasks.  Only pairs with
+    a <= b are emitted and counted, which halves the rows that reach the
+    partial aggregation and the pair shuffle; the counts are then mirrored to
+    b, a without another shuffle.
     """
     left = history.select("user_id", F.col("item_id").alias("item_a"))
     right = history.select("user_id", F.col("item_id").alias("item_b"))
-    return left.join(right, "user_id").groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("n"))
+    half = left.join(right, (left.user_id == right.user_id) & (F.col("item_a") <= F.col("item_b")))
+    counted = half.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("n"))
+    mirrored = counted.where(F.col("item_a") < F.col("item_b")).select(
+        F.col("item_b").alias("item_a"), F.col("item_a").alias("item_b"), "n"
+    )
+    return counted.unionByName(mirrored)
 
 
 def diagonal(cooc: DataFrame) -> DataFrame:
