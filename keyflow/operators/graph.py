@@ -24,29 +24,38 @@ def _stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, component``: the smallest node id reachable from each node.
 
     ``nodes`` has a ``node`` column; ``edges`` has ``src, dst`` (treated as
-    undirected).  Labels start as the node's own id and repeatedly take the
-    smallest label among the node and its neighbours until nothing changes.
+    undirected).  Each round ties a node's larger neighbours to the smallest node
+    among them, then the smaller ones likewise.  That keeps the components and
+    flattens them into stars around their smallest node; the loop ends when the
+    edges stay as they are.  Long paths take a number of rounds that grows with
+    the logarithm of their length.
     """
     folder = run_dir(nodes.sparkSession, "components")
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = _stored(both.distinct(), folder, "edges")
-    labels = _stored(nodes.select("node", F.col("node").alias("label")).distinct(), folder, "labels-0")
-    for i in range(max_iterations):
-        offered = both.join(labels.select(F.col("node").alias("src"), "label"), "src").groupBy(F.col("dst").alias("node")).agg(
-            F.min("label").alias("offer")
-        )
-        new = labels.join(offered, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("_moved")
-        )
-        new = _stored(new, folder, f"labels-{i + 1}")
-        labels = new.select("node", "label")
-        if new.where(F.col("_moved")).isEmpty():
-            break
-    return labels.select("node", F.col("label").alias("component"))
+
+    def tied(pairs: DataFrame) -> DataFrame:
+        """Each pair (centre, other) as an edge from the other to the centre's smallest node."""
+        least = pairs.groupBy("src").agg(F.least("src", F.min("dst")).alias("_least"))
+        return pairs.join(least, "src")
+
+    def facts(stars: DataFrame) -> tuple:
+        return tuple(stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first())
+
+    down = edges.where("src <> dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
+    stars, before, turn = _stored(down, folder, "edges"), None, 0
+    while (now := facts(stars)) != before:
+        before, turn = now, turn + 1
+        both = stars.unionByName(stars.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        larger = tied(both).where("dst > src").select(F.col("dst").alias("src"), F.col("_least").alias("dst")).distinct()
+        larger = _stored(larger, folder, f"larger-{turn}")
+        smaller = tied(larger)
+        ends = F.explode(F.array("src", "dst")).alias("src")
+        stars = _stored(smaller.select(ends, F.col("_least").alias("dst")).where("src <> dst").distinct(), folder, f"stars-{turn}")
+    centres = stars.select(F.col("src").alias("node"), F.col("dst").alias("_centre"))
+    return nodes.select("node").distinct().join(centres, "node", "left").select("node", F.coalesce("_centre", "node").alias("component"))
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_iterations: int = 300,
