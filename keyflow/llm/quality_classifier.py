@@ -103,15 +103,9 @@ def train(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_PER_CLA
     return fit_scaled_hinge(rows, sides) if len(set(sides)) == 2 else np.zeros(1 << FEATURE_BITS)
 
 
-def _score(weights):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = weights.value
-        for batch in batches:
-            margins = np.array([model[x].sum() / np.sqrt(max(1, len(x))) for x in document_features(batch.column("text"))], np.float64)
-            scores = pa.array(1 / (1 + np.exp(-SLOPE * margins)))
-            yield pa.RecordBatch.from_arrays([*(c for c, n in zip(batch.columns, batch.schema.names) if n != "text"), scores], [*(n for n in batch.schema.names if n != "text"), "score"])
-
-    return run
+def _scores(model: np.ndarray, texts: pa.Array) -> np.ndarray:
+    margins = np.array([model[x].sum() / np.sqrt(max(1, len(x))) for x in document_features(texts)], np.float64)
+    return 1 / (1 + np.exp(-SLOPE * margins))
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
@@ -122,5 +116,22 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """
     ship_library(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
-    scored = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_score(model), "doc_id long, score double")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(_scores(model.value, batch.column("text")))], ["doc_id", "score"])
+
+    scored = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, score double")
     return scored.withColumn("predicted", (F.col("score") >= ACCEPT).cast("int"))
+
+
+def accepted_documents(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores ``ACCEPT`` or more."""
+    ship_library(docs.sparkSession)
+    model = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(model.value, batch.column("text")) >= ACCEPT))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keyflow.llm import (
     decontamination,
+    jaccard_join,
     line_dedup,
     mixing,
     quality_classifier,
@@ -83,3 +84,8 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     small = docs.select("doc_id", F.sha2(text, 256).alias("text"), (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     placed = sharding.assign_shards(small)
     return placed.select("doc.doc_id", "doc.size", "doc.text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their four-word shingles."""
+    return jaccard_join.jaccard_components(_documents(spark, data_dir), shingle_words=4, percent=85)

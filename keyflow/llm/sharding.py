@@ -24,7 +24,7 @@ def permute(numbers: np.ndarray, n: int, seed: int) -> np.ndarray:
     """
     half = max(1, ((max(n, 2) - 1).bit_length() + 1) // 2)
     mask, shift = np.uint64((1 << half) - 1), np.uint64(half)
-    keys = mix(np.arange(1, ROUNDS + 1, dtype=np.uint64) + np.uint64(seed) * np.uint64(0x9E3779B97F4A7C15))
+    keys = mix(np.arange(1, ROUNDS + 1, dtype=np.uint64) + np.uint64(seed * 0x9E3779B97F4A7C15 % 2**64))
     out = numbers.astype(np.uint64)
     walking = np.arange(len(out))
     while len(walking):
