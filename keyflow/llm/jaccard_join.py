@@ -102,8 +102,23 @@ def _describe(shingle_words: int, percent: int):
     return run
 
 
+def _stars(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each value that occurs in the pairs, and the smallest one that it is connected to."""
+    nodes, (a, b) = np.unique(pairs, return_inverse=True)
+    label, before = np.arange(len(nodes)), None
+    while before is None or (label != before).any():
+        before, least = label.copy(), np.minimum(label[a], label[b])
+        np.minimum.at(label, a, least)
+        np.minimum.at(label, b, least)
+        label = label[label]
+    return nodes, nodes[label]
+
+
 def _possible_links(percent: int):
-    """Pairs of sets in the same class, of rows that come ordered by class, whose sizes and sketches allow a link."""
+    """Join sets in the same class whose sizes and sketches allow a link; rows come ordered by class.
+
+    Gives each set once with one that it is connected to, however many pairs there are.
+    """
 
     def pairs(rows: pa.Table) -> pa.RecordBatch:
         group, key, size = (rows.column(c).to_numpy() for c in ("signature", "set_key", "n_shingles"))
@@ -117,7 +132,7 @@ def _possible_links(percent: int):
             differ = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64)
             near = ((100 + percent) * differ <= (100 - percent) * (size[a] + size[b])) & (100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b]))
             found.append(np.stack((key[a[near]], key[b[near]])))
-        src, dst = np.unique(np.concatenate(found, axis=1), axis=1)
+        src, dst = _stars(np.concatenate(found, axis=1))
         return pa.RecordBatch.from_arrays([pa.array(src), pa.array(dst)], ["src", "dst"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
