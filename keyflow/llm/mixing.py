@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.llm.ordering import with_running_total
+from keyflow.session import run_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 SOURCE_WEIGHTS = (1.0, 2.0, 3.0)
@@ -61,9 +62,13 @@ def mix_sources(
     """
     place = F.xxhash64(F.lit(seed), "doc_id", "text")
     keyed = docs.select(F.struct("*").alias("doc"), "source", place.alias("place"), word_count(F.col("text")).alias("size"))
-    sources = source_targets(keyed.select("source", "size"), weights, max_copies, share)
+    # Stored, so that the words of each text are counted once for all that follows.
+    sized, path = keyed.select("source", "place", "size"), run_dir(docs.sparkSession, "mix")
+    sized.write.parquet(path)
+    sized = docs.sparkSession.read.schema(sized.schema).parquet(path)
+    sources = source_targets(sized, weights, max_copies, share)
 
-    queued = with_running_total(keyed.select("source", "place", "size"), "size", [F.col("source").asc_nulls_last(), F.col("place")], group="source")
+    queued = with_running_total(sized, "size", [F.col("source").asc_nulls_last(), F.col("place")], group="source")
     by_source = sources.select(F.col("source").alias("_source"), "source_size", "weight", "target")
     same_source = F.col("source").eqNullSafe(F.col("_source"))
     copies = (
