@@ -7,7 +7,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.session import run_dir, ship_library
@@ -68,7 +68,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = TOKEN_LIMIT, comm
 
     ``tokenizer`` is the JSON definition of one that never joins text across white
     space.  The corpus's distinct words are counted and encoded once each.  The
-    ``common_words`` most frequent ones go to every executor; the other words of
+    most frequent ones, at most ``common_words``, go to every executor; the other words of
     each document find their piece counts by a join.  No token ids are kept.
 
     One row per input row: doc_id, n_bytes (UTF-8), n_tokens and over_limit (more
@@ -81,7 +81,11 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = TOKEN_LIMIT, comm
     path = run_dir(spark, "word-pieces")
     words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).mapInArrow(_count_pieces(tokenizer), "word string, n long, pieces int").write.parquet(path)
     pieces = spark.read.schema("word string, n long, pieces int").parquet(path)
-    top = pieces.orderBy(F.desc("n"), "word").limit(common_words).toPandas()
+    # The smallest count above which there are no more than common_words words.
+    down = Window.orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = pieces.groupBy("n").agg(F.count(F.lit(1)).alias("_words")).withColumn("_so_far", F.sum("_words").over(down))
+    least = ranked.where(F.col("_so_far") <= common_words).agg(F.min("n")).first()[0]
+    top = pieces.where(F.col("n") >= F.lit(least)).select("word", "pieces").toPandas()
     common = spark.sparkContext.broadcast({w.encode(): int(p) for w, p in zip(top["word"], top["pieces"])})
 
     rows = docs.select(
