@@ -18,8 +18,10 @@ MAX_REPEAT_PERCENT = 30
 SYMBOLS = byte_set("#*$%&|<>")
 
 # Largest share of a text's word characters that may lie in later copies of an
-# n-word run, by n, and in later copies of whole lines.
-MAX_RUN_SHARE = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
+# n-word run, by n, and in later copies of whole lines.  They lie at or above what
+# the base rule allows (30% with first occurrences is some 15% without), so a short
+# text may repeat one line.
+MAX_RUN_SHARE = {5: 0.20, 6: 0.19, 7: 0.18, 8: 0.17, 9: 0.16, 10: 0.15}
 MAX_LINE_SHARE = 0.20
 
 MEASURES = {"n_words": pa.int64(), "word_chars": pa.int64(), "n_symbols": pa.int64(), "n_dup_lines": pa.int64(), "n_repeat_words": pa.int64(), "dup_line_share": pa.float64(), "dup_run_shares": pa.list_(pa.float64())}
