@@ -13,11 +13,12 @@ Two steps bring together all documents that can link, without comparing all pair
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.llm.byte_words import mix, range_hashes, slices, window_hashes, word_ranges
@@ -28,8 +29,9 @@ SHINGLE_WORDS = 5
 LINK_PERCENT = 80
 
 REGION_GROWTH = 1.5
-SKETCH_WORDS = 4
-PAIRED_GROUP = 256
+SKETCH_WORDS = 8
+PAIRED_GROUP = 20_000
+SMALL_GROUP = 32
 BLOCK_SHINGLES = 4_000_000
 LEAF = 64
 PIVOTS = 8
@@ -71,8 +73,8 @@ def class_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         classes = differing + 1 + spare
         cuts = np.searchsorted(shingles >> np.uint64(32), (np.arange(classes + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(classes))
         cuts[-1] = len(shingles)
-        used = np.diff(cuts) > 0
         # Linked sets agree on spare + 1 classes.  Unless more than spare are empty, one of these is not.
+        used = np.diff(cuts) > 0
         if classes - np.count_nonzero(used) > spare:
             used[:] = True
         number = np.flatnonzero(used).astype(np.uint64) + np.uint64(region << 40)
@@ -90,7 +92,7 @@ def _describe(shingle_words: int, percent: int):
                 keys.append(key)
                 sizes.append(len(shingles))
                 # Bit b tells whether an odd number of shingles falls on b, so sets differ in no fewer shingles than bits.
-                odd = np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+                odd = np.bincount((shingles % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
                 sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
                 # Copies that one task meets need the signatures once.
                 signatures.append(None if key is None or key in known else class_signatures(shingles, percent).view(np.int64))
@@ -120,18 +122,36 @@ def _possible_links(percent: int):
     Gives each set once with one that it is connected to, however many pairs there are.
     """
 
+    def near(size: np.ndarray, sketch: np.ndarray, a: np.ndarray | int, b: np.ndarray) -> np.ndarray:
+        differ = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64)
+        alike = 100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b])
+        return alike & ((100 + percent) * differ <= (100 - percent) * (size[a] + size[b]))
+
     def pairs(rows: pa.Table) -> pa.RecordBatch:
         group, key, size = (rows.column(c).to_numpy() for c in ("signature", "set_key", "n_shingles"))
         sketch = rows.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_WORDS)
         found = [np.zeros((2, 0), np.int64)]
-        for step in range(1, len(group)):
-            a = np.flatnonzero(group[step:] == group[:-step])
+        starts = np.flatnonzero(np.concatenate((np.ones(min(1, len(group)), bool), group[1:] != group[:-1])))
+        rows_of = np.diff(np.append(starts, len(group)))
+        for start, n in zip(starts[rows_of > SMALL_GROUP], rows_of[rows_of > SMALL_GROUP]):
+            # Each row in turn meets all others, unless it is already connected to the first one.
+            members = np.arange(start, start + n)
+            joined = np.zeros(n, bool)
+            for i in range(n):
+                if not joined[i]:
+                    reached = near(size, sketch, members[i], members)
+                    if i == 0 or (joined & reached).any():
+                        joined |= reached
+                    found.append(np.stack((np.full(reached.sum(), key[members[i]]), key[members[reached]])))
+        small = np.flatnonzero(np.repeat(rows_of <= SMALL_GROUP, rows_of))
+        for step in range(1, SMALL_GROUP):
+            a, b = small[:-step], small[step:]
+            same = group[a] == group[b]
+            a, b = a[same], b[same]
             if not len(a):
                 break
-            b = a + step
-            differ = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64)
-            near = ((100 + percent) * differ <= (100 - percent) * (size[a] + size[b])) & (100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b]))
-            found.append(np.stack((key[a[near]], key[b[near]])))
+            linked = near(size, sketch, a, b)
+            found.append(np.stack((key[a[linked]], key[b[linked]])))
         src, dst = _stars(np.concatenate(found, axis=1))
         return pa.RecordBatch.from_arrays([pa.array(src), pa.array(dst)], ["src", "dst"])
 
@@ -248,7 +268,7 @@ def jaccard_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perc
     counted = classes.select("*", F.min("set_key").over(same).alias("first"), F.max("set_key").over(same).alias("last"), F.count(F.lit(1)).over(same).alias("rows"))
     agreeing = stored(counted.where("first < last").distinct(), "classes")
 
-    # Small classes are paired off under the sketches' test.  Larger ones are joined as a whole, which takes a row for each set.
+    # Classes are searched under the sketches' test.  Those too large for one task are joined as a whole, which takes a row for each set.
     known = sets.where("signatures is not null").groupBy("set_key").agg(F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
     small = agreeing.where(F.col("rows") <= PAIRED_GROUP).select("signature", "set_key").join(known, "set_key")
     paired = small.repartition("signature").sortWithinPartitions("signature").mapInArrow(_possible_links(percent), "src long, dst long")
@@ -257,17 +277,28 @@ def jaccard_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perc
     ends = edges.select(F.explode(F.array("src", "dst")).alias("node"))
     blocks = connected_components(ends, edges).withColumnRenamed("node", "set_key").withColumnRenamed("component", "block")
 
-    # One document stands for all copies.  A block too large for one task is cut into tiles, and each pair of tiles is a task.
+    # One document stands for all copies.  A block too large for one task is cut by size, and a set also
+    # joins the sizes above its own that it can link with.  What is still too large is cut into tiles, and
+    # each pair of tiles is a task.
     copies = sets.where("set_key is not null").groupBy("set_key").agg(F.min(F.struct("doc_id", "text_hash")).alias("one"), F.first("n_shingles").alias("n_shingles"))
     members = blocks.join(copies, "set_key")
-    weights = members.groupBy("block").agg(F.ceil(2 * F.sum("n_shingles") / BLOCK_SHINGLES).alias("tiles"))
+    totals = members.groupBy("block").agg(F.sum("n_shingles").alias("total"))
+
+    def size_region(size: Column) -> Column:
+        return F.floor(F.log(size) / math.log(REGION_GROWTH))
+
+    reached = F.sequence(size_region(F.col("n_shingles")), size_region(F.col("n_shingles") * 100 / percent + 1e-6))
+    regions = F.when(F.col("total") <= BLOCK_SHINGLES, F.array(F.lit(-1).cast("long"))).otherwise(reached)
+    parts = members.join(totals, "block").withColumn("region", F.explode(regions))
+    weights = parts.groupBy("block", "region").agg(F.ceil(2 * F.sum("n_shingles") / BLOCK_SHINGLES).alias("tiles"))
     tiles = F.when(F.col("tiles") <= 2, 1).otherwise(F.col("tiles"))
     own = F.pmod(F.xxhash64("set_key"), tiles)
-    tiled = members.join(weights, "block").select("set_key", "block", F.col("one.doc_id").alias("_id"), F.col("one.text_hash").alias("_hash"), own.alias("own"), F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"))
-    placed = tiled.select("set_key", "block", "_id", "_hash", F.least("own", "other").alias("tile"), F.greatest("own", "other").alias("with"))
+    task = ["block", "region", "tile", "with"]
+    tiled = parts.join(weights, ["block", "region"]).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    placed = tiled.select("set_key", "block", "region", F.least("own", "other").alias("tile"), F.greatest("own", "other").alias("with"), F.col("one.doc_id").alias("_id"), F.col("one.text_hash").alias("_hash"))
     same_text = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
-    sides = texts.join(placed.hint("shuffle_hash"), same_text).select("block", "tile", "with", "set_key", "text")
-    links = stored(sides.groupBy("block", "tile", "with").applyInArrow(_join_block(shingle_words, percent), "src long, dst long").where("src <> dst"), "links")
+    sides = texts.join(placed.hint("shuffle_hash"), same_text).select(*task, "set_key", "text")
+    links = stored(sides.groupBy(*task).applyInArrow(_join_block(shingle_words, percent), "src long, dst long").where("src <> dst"), "links")
     ends = links.select(F.explode(F.array("src", "dst")).alias("node"))
     groups = connected_components(ends, links).withColumnRenamed("node", "set_key")
 

@@ -56,7 +56,8 @@ def brute_force_groups(rows: list[tuple], n: int, percent: int) -> dict:
 @pytest.mark.parametrize("n, percent, seed", [(4, 85, 1), (5, 80, 2), (1, 60, 3)])
 def test_jaccard_groups_equal_brute_force(spark, monkeypatch, n, percent, seed):
     # Small limits, so that large classes, tiles and pivots all take part.
-    monkeypatch.setattr(jaccard_join, "PAIRED_GROUP", 4)
+    monkeypatch.setattr(jaccard_join, "PAIRED_GROUP", 4 if seed == 1 else 1000)
+    monkeypatch.setattr(jaccard_join, "SMALL_GROUP", 3)
     monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 600)
     texts = near_copies(seed)
     rows = [*enumerate(texts), (0, texts[0]), (None, texts[3]), (900, None), (901, ""), (902, " \n"), (903, None)]
