@@ -233,7 +233,7 @@ SHARDS = 8
 def write_user_shards(events: DataFrame, output: str, shards: int = SHARDS) -> None:
     """Write ``shards`` key-disjoint files: all rows of a user in one file, sorted by (user_id, ts, event_id)."""
     sharded = keyed.partition_and_sort(events, shards, ["user_id"], ["user_id", "ts", "event_id"])
-    write_replacing(sharded, output, inputs=[], preserve_layout=True)
+    write_replacing(sharded, output, inputs=[])
 
 
 def check_user_shards(spark: SparkSession, path: str) -> DataFrame:

@@ -3,6 +3,8 @@ Spark can read (local, HDFS, object stores)."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -42,21 +44,24 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def write_small_file(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> bool:
-    """Create a small UTF-8 file atomically; False when it exists and overwrite is off."""
+def write_small_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small UTF-8 file as a whole; False when it exists already.
+
+    The text goes to a temporary name first, so a stop never leaves a part of it under ``path``.
+    """
     fs, hpath = _fs_and_path(spark, path)
-    if fs.exists(hpath) and not overwrite:
-        return False
-    try:
-        out = fs.create(hpath, overwrite)
-    except Exception:
-        # The JVM raises a generic Py4J error when another writer created the file first.
+    if fs.exists(hpath):
         return False
+    _, draft = _fs_and_path(spark, f"{hpath.getParent().toString()}/_{hpath.getName()}-{uuid.uuid4().hex[:12]}")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    return True
+    if not fs.exists(hpath) and fs.rename(draft, hpath):
+        return True
+    fs.delete(draft, False)
+    return False
 
 
 def read_small_file(spark: SparkSession, path: str) -> str | None:

@@ -48,8 +48,15 @@ def check_output(spark: SparkSession, output: str, inputs: list[str]) -> None:
 
 
 def input_roots(df: DataFrame) -> list[str]:
-    """The files a DataFrame reads, as far as Spark can tell without running it."""
-    return list(df.inputFiles())
+    """The files and folders that a DataFrame was told to read."""
+    roots = []
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            paths = leaf.relation().location().rootPaths()
+            roots += [str(paths.apply(k).toString()) for k in range(paths.size())]
+    return roots
 
 
 def write_replacing(
@@ -59,39 +66,38 @@ def write_replacing(
     inputs: list[str] | None = None,
     partition_by: list[str] | None = None,
     sort_by: list | None = None,
-    preserve_layout: bool = False,
     **options: str,
 ) -> None:
     """Replace ``output`` with the rows of ``df``.
 
-    The rows are first written in full to a new sibling folder, so a failing
-    job never touches the previous output.  When there is no previous output
-    (and the format is Parquet) the staged folder is simply renamed into
-    place.  Otherwise the output is replaced with Spark's overwrite mode from
-    the staged copy (re-sorted by ``sort_by`` if given, or recomputed from
-    ``df`` when ``preserve_layout`` asks to keep its files and their order),
-    and the staged copy is removed.  ``inputs`` (default: the files ``df``
-    reads) must not overlap ``output``.
+    The rows are written in full to a new folder beside ``output``, in their
+    final format.  Only then does the old output move aside and the new one into
+    its place; if that fails, the old one moves back.  So a write that fails at
+    any point leaves the old rows readable.  The old output stays beside the new
+    one as ``_previous-<name>-<id>``, which Spark skips when it reads the parent
+    folder; the caller decides when to delete it.  ``inputs`` (default: what
+    ``df`` reads) must not overlap ``output``.
     """
     spark = df.sparkSession
     check_output(spark, output, inputs if inputs is not None else input_roots(df))
-    staging = f"{output.rstrip('/')}.__staging-{uuid.uuid4().hex[:12]}"
-    stage_writer = df.write.mode("errorifexists")
-    if partition_by:
-        stage_writer = stage_writer.partitionBy(*partition_by)
-    stage_writer.parquet(staging)
+    parent, _, name = output.rstrip("/").rpartition("/")
+    beside = f"{parent}/_{{}}-{name}-{uuid.uuid4().hex[:12]}"
+    staging, previous = beside.format("staging"), beside.format("previous")
+    rows = df.orderBy(*sort_by) if sort_by else df
+    writer = (rows.select("value") if fmt == "text" and "value" in rows.columns else rows).write.mode("errorifexists").format(fmt).options(**options)
     try:
-        if fmt == "parquet" and not options and not fs.exists(spark, output) and fs.rename(spark, staging, output):
-            return
-        source = df if preserve_layout else spark.read.parquet(staging)
-        if sort_by and not preserve_layout:
-            source = source.orderBy(*sort_by)
-        if fmt == "text" and "value" in source.columns:
-            source = source.select("value")
-        writer = source.write.mode("overwrite").format(fmt).options(**options)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(output)
+        (writer.partitionBy(*partition_by) if partition_by else writer).save(staging)
+        replaced = fs.exists(spark, output)
+        if replaced and not fs.rename(spark, output, previous):
+            raise OSError(f"{output!r} cannot be moved aside")
+        try:
+            moved = fs.rename(spark, staging, output)
+        except Exception:
+            moved = False
+        if not moved:
+            if replaced:
+                fs.rename(spark, previous, output)
+            raise OSError(f"the new rows cannot be moved to {output!r}")
     finally:
         fs.remove_own(spark, staging)
 
@@ -116,8 +122,8 @@ class VersionedTable:
 
     def version(self) -> int:
         """Latest committed version, 0 when the table has none."""
-        names = [n for n in fs.list_names(self.spark, self._commits) if n.isdigit()]
-        return max((int(n) for n in names), default=0)
+        versions = sorted((int(n) for n in fs.list_names(self.spark, self._commits) if n.isdigit()), reverse=True)
+        return next((v for v in versions if self._commit_record(v)), 0)
 
     def _commit_record(self, version: int) -> dict | None:
         import json
@@ -166,7 +172,8 @@ class VersionedTable:
         """
         import json
 
-        nxt = self.version() + 1
+        # An empty commit file, left by a stop, keeps its number.
+        nxt = max((int(n) for n in fs.list_names(self.spark, self._commits) if n.isdigit()), default=0) + 1
         folder = f"v{nxt:020d}-{uuid.uuid4().hex[:12]}"
         parts = df if isinstance(df, dict) else {None: df}
         for name, frame in parts.items():
@@ -179,14 +186,3 @@ class VersionedTable:
         if not fs.write_small_file(self.spark, f"{self._commits}/{nxt:020d}", record):
             raise RuntimeError(f"table {self.path!r}: version {nxt} was committed by another writer")
         return nxt
-
-    def note(self, key: str) -> str | None:
-        """Read a small named marker stored with the table (e.g. processed batches)."""
-        return fs.read_small_file(self.spark, f"{self.path}/_notes/{key}")
-
-    def notes(self) -> list[str]:
-        return fs.list_names(self.spark, f"{self.path}/_notes")
-
-    def set_note(self, key: str, text: str) -> None:
-        fs.mkdirs(self.spark, f"{self.path}/_notes")
-        fs.write_small_file(self.spark, f"{self.path}/_notes/{key}", text, overwrite=True)
