@@ -150,8 +150,12 @@ def top_k_per_key(df: DataFrame, key: str, order: list[Column], k: int | None, r
 
 def neighbours(cooc: DataFrame, k: int | None = 20, measure: str = "count") -> DataFrame:
     """nbrs(a): ``item_a, rank, item_b, sim`` - the first ``k`` items by sim desc, item_b asc."""
-    sims = similarity(cooc, measure)
-    ranked = top_k_per_key(sims, "item_a", [F.col("sim").desc(), F.col("item_b").asc()], k)
+    sims, order = similarity(cooc, measure), F.col("sim")
+    if measure == "conditional":
+        # For one item_a, n^2 / n_b orders as sim does, and a decimal keeps apart what doubles round together.
+        exact = F.col("n").cast("decimal(10,0)") * F.col("n").cast("decimal(9,0)") / F.col("n_b").cast("decimal(18,0)")
+        sims, order = sims.join(with_diagonals(cooc).select("item_a", "item_b", exact.alias("_exact")), ["item_a", "item_b"]), F.col("_exact")
+    ranked = top_k_per_key(sims, "item_a", [order.desc(), F.col("item_b").asc()], k)
     return ranked.select("item_a", "rank", "item_b", "sim")
 
 
