@@ -303,7 +303,8 @@ def jaccard_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perc
     groups = connected_components(ends, links).withColumnRenamed("node", "set_key")
 
     grouped = sets.select("doc_id", "set_key", "n_shingles").join(groups, "set_key", "left").withColumn("_group", F.coalesce("component", "set_key"))
-    smallest = grouped.where("_group is not null").groupBy(F.col("_group").alias("_of")).agg(F.min("doc_id").alias("smallest"))
+    # Stored, so that the join reads plain shuffles, of which Spark can split a group with very many copies.
+    smallest = stored(grouped.where("_group is not null").groupBy(F.col("_group").alias("_of")).agg(F.min("doc_id").alias("smallest")), "smallest")
     return grouped.join(smallest, F.col("_group") == F.col("_of"), "left").select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
 
 
