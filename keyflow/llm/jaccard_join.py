@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ SHINGLE_WORDS = 5
 LINK_PERCENT = 80
 
 REGION_GROWTH = 1.5
-SKETCH_WORDS = 8
+SKETCH_WORDS, LONGEST_SKETCH = 8, 1024
 PAIRED_GROUP = 20_000
 SMALL_GROUP = 32
 BLOCK_SHINGLES = 4_000_000
@@ -82,6 +83,30 @@ def class_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Bits that tell whether an odd number of shingles falls on them, so sets differ in no fewer shingles than bits.
+
+    Larger sets get more bits, as a full sketch no longer tells sets apart.
+    """
+    words = SKETCH_WORDS
+    while words < LONGEST_SKETCH and 64 * words < len(shingles):
+        words *= 2
+    odd = np.bincount((shingles % np.uint64(64 * words)).astype(np.int64), minlength=64 * words) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def folded(sketches: pa.ListArray, words: int) -> np.ndarray:
+    """Sketches as rows of ``words`` numbers each; longer ones are folded, which keeps what their bits tell."""
+    lengths, starts = np.diff(sketches.offsets.to_numpy()), sketches.offsets.to_numpy()[:-1]
+    values = sketches.values.to_numpy().view(np.uint64)
+    rows = np.zeros((len(sketches), words), np.uint64)
+    for length in np.unique(lengths):
+        (at,) = np.nonzero(lengths == length)
+        parts = values[starts[at][:, None] + np.arange(length)].reshape(len(at), -1, words)
+        rows[at] = np.bitwise_xor.reduce(parts, axis=1)
+    return rows
+
+
 def _describe(shingle_words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: set[int] = set()
@@ -91,9 +116,7 @@ def _describe(shingle_words: int, percent: int):
                 key = int(mix(shingles).sum(dtype=np.uint64).view(np.int64)) if len(shingles) else None
                 keys.append(key)
                 sizes.append(len(shingles))
-                # Bit b tells whether an odd number of shingles falls on b, so sets differ in no fewer shingles than bits.
-                odd = np.bincount((shingles % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
-                sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                sketches.append(parity_sketch(shingles))
                 # Copies that one task meets need the signatures once.
                 signatures.append(None if key is None or key in known else class_signatures(shingles, percent).view(np.int64))
                 known.add(key)
@@ -128,9 +151,22 @@ def _possible_links(percent: int):
         return alike & ((100 + percent) * differ <= (100 - percent) * (size[a] + size[b]))
 
     def pairs(rows: pa.Table) -> pa.RecordBatch:
-        group, key, size = (rows.column(c).to_numpy() for c in ("signature", "set_key", "n_shingles"))
-        sketch = rows.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_WORDS)
+        """Links of whole classes, searched with sketches of the shortest length in each class."""
         found = [np.zeros((2, 0), np.int64)]
+        if rows.num_rows:
+            group = rows.column("signature").to_numpy()
+            starts = np.flatnonzero(np.concatenate((np.ones(1, bool), group[1:] != group[:-1])))
+            words = np.minimum.reduceat(pc.list_value_length(rows.column("sketch")).to_numpy(), starts)
+            words = np.repeat(words, np.diff(np.append(starts, len(group))))
+            for length in np.unique(words):
+                found += alike(rows.filter(pa.array(words == length)), int(length))
+        src, dst = _stars(np.concatenate(found, axis=1))
+        return pa.RecordBatch.from_arrays([pa.array(src), pa.array(dst)], ["src", "dst"])
+
+    def alike(rows: pa.Table, words: int) -> list[np.ndarray]:
+        group, key, size = (rows.column(c).to_numpy() for c in ("signature", "set_key", "n_shingles"))
+        sketch = np.concatenate([folded(chunk, words) for chunk in rows.column("sketch").chunks])
+        found = []
         starts = np.flatnonzero(np.concatenate((np.ones(min(1, len(group)), bool), group[1:] != group[:-1])))
         rows_of = np.diff(np.append(starts, len(group)))
         for start, n in zip(starts[rows_of > SMALL_GROUP], rows_of[rows_of > SMALL_GROUP]):
@@ -152,8 +188,7 @@ def _possible_links(percent: int):
                 break
             linked = near(size, sketch, a, b)
             found.append(np.stack((key[a[linked]], key[b[linked]])))
-        src, dst = _stars(np.concatenate(found, axis=1))
-        return pa.RecordBatch.from_arrays([pa.array(src), pa.array(dst)], ["src", "dst"])
+        return found
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -262,11 +297,15 @@ def jaccard_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perc
     schema = "doc_id long, text_hash long, set_key long, n_shingles long, sketch array<long>, signatures array<long>"
     sets = stored(texts.mapInArrow(_describe(shingle_words, percent), schema), "sets")
 
-    # Classes on which more than one distinct set agrees.
+    # Classes on which more than one distinct set agrees.  Those on which the same sets agree count as one: they
+    # are named by their members, with sums of half keys, which can't overflow.
     same = Window.partitionBy("signature")
     classes = sets.select("set_key", F.explode("signatures").alias("signature"))
-    counted = classes.select("*", F.min("set_key").over(same).alias("first"), F.max("set_key").over(same).alias("last"), F.count(F.lit(1)).over(same).alias("rows"))
-    agreeing = stored(counted.where("first < last").distinct(), "classes")
+    low, high = F.col("set_key").bitwiseAND(0xFFFFFFFF), F.shiftright("set_key", 32)
+    members = {"first": F.min("set_key"), "last": F.max("set_key"), "rows": F.count(F.lit(1)), "low": F.sum(low), "high": F.sum(high)}
+    counted = classes.select("set_key", *(value.over(same).alias(name) for name, value in members.items()))
+    named = counted.where("first < last").select(F.xxhash64(*members).alias("signature"), "set_key", "first", "rows")
+    agreeing = stored(named.distinct(), "classes")
 
     # Classes are searched under the sketches' test.  Those too large for one task are joined as a whole, which takes a row for each set.
     known = sets.where("signatures is not null").groupBy("set_key").agg(F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))

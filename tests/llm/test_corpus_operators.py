@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from keyflow.llm import decontamination, jaccard_join, line_dedup, mixing, sharding
@@ -67,6 +68,17 @@ def test_jaccard_groups_equal_brute_force(spark, monkeypatch, n, percent, seed):
     assert sum(c for (i, _, g), c in want.items() if i != g) > 20
 
 
+def test_folded_sketches_never_rule_out_a_link():
+    rng = np.random.default_rng(5)
+    large = np.unique(rng.integers(0, 2**63, 2100).astype(np.uint64))
+    small = large[:1900]
+    sketches = [jaccard_join.parity_sketch(s) for s in (large, small, large[:0])]
+    assert [len(s) for s in sketches] == [64, 32, 8]
+    a, b = jaccard_join.folded(pa.array(sketches[:2], pa.list_(pa.int64())), 32)
+    assert 0 < np.bitwise_count(a ^ b).sum() <= len(large) - len(small)
+    assert (b == sketches[1].view(np.uint64)).all()
+
+
 def test_pivots_find_all_links():
     rng = np.random.default_rng(4)
     sets = []
