@@ -67,6 +67,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_ite
     spread evenly; teleport probability is ``1 - damping``.  Iterates until no
     value changes by more than ``tol`` relative to itself; the remaining error
     is then at most about ``tol * damping / (1 - damping)`` relative.
+    Raises an error if that takes more than ``max_iterations``.
     """
     spark = edges.sparkSession
     folder = run_dir(spark, "pagerank")
@@ -92,4 +93,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_ite
         pr = _stored(new, folder, f"pr-{i + 1}")
         if (i + 1) % check_every == 0 and pr.select(F.max("_change")).first()[0] < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank still changes by more than {tol} after {max_iterations} iterations")
     return pr.select("node", "pr")
