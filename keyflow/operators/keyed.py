@@ -8,7 +8,7 @@ orderings and aggregates are ``Column`` expressions.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,17 +71,32 @@ def group_by_derived_key(df: DataFrame, derived: Mapping[str, Column], *aggs: Co
     return df.groupBy(*[c.alias(n) for n, c in derived.items()]).agg(*aggs)
 
 
-def adjacent_runs(df: DataFrame, partition: Sequence[str], order: Sequence[str | Column], new_run: Column,
-                  run_name: str = "run_no") -> DataFrame:
-    """Number consecutive runs within each partition key.
+def runs_across_parts(df: DataFrame, keys: Sequence[str], part: str, order: Sequence[str], value: str,
+                      breaks: Callable[[Column, Column], Column], run_name: str = "run_no") -> DataFrame:
+    """Number consecutive runs within each key, without bringing a whole key to one task.
 
-    ``new_run`` is a boolean expression that may use ``F.lag`` over the same
-    ordering (see :func:`run_window`); a run starts on the first record and
-    wherever ``new_run`` is true.
+    ``part`` cuts each key's records into pieces that follow each other in ``order``,
+    such as days; it must not be null.  ``breaks(previous, current)`` tells from two
+    neighbouring values of ``value`` whether a run starts between them; null counts
+    as true.  Runs are numbered inside each part first.  One row per part then tells
+    where its numbers begin, and whether its first run goes on from the part before.
     """
-    w = run_window(partition, order)
-    start = F.coalesce(new_run, F.lit(True)).cast("long")
-    return df.withColumn("_start", start).withColumn(run_name, F.sum("_start").over(w)).drop("_start")
+    inside, at = ordered_window([*keys, part], order), F.struct(*order)
+
+    def starts(previous: Column, current: Column, window, first: int) -> Column:
+        new = F.coalesce(breaks(previous, current), F.lit(True)).cast("long")
+        return F.when(F.row_number().over(window) == 1, F.lit(first).cast("long")).otherwise(new)
+
+    marked = df.withColumn("_start", starts(F.lag(value).over(inside), F.col(value), inside, 0))
+    marked = marked.withColumn("_run", F.sum("_start").over(run_window([*keys, part], order))).drop("_start")
+    parts = marked.groupBy(*keys, part).agg(
+        F.min_by(value, at).alias("_first"), F.max_by(value, at).alias("_last"), F.max("_run").alias("_more")
+    )
+    between = ordered_window(keys, [part])
+    parts = parts.withColumn("_opens", starts(F.lag("_last").over(between), F.col("_first"), between, 1))
+    base = F.sum(F.col("_opens") + F.col("_more")).over(run_window(keys, [part])) - F.col("_more")
+    numbered = marked.join(parts.select(*keys, part, base.alias("_base")), [*keys, part])
+    return numbered.withColumn(run_name, F.col("_base") + F.col("_run")).drop("_base", "_run")
 
 
 def run_window(partition: Sequence[str], order: Sequence[str | Column]):

@@ -8,7 +8,7 @@ rows sharing an ``event_id`` count once (the earliest-ingested copy) and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions.columns import micros_between, normalise_action
@@ -248,12 +248,18 @@ SELECT user_id, CAST(run_no AS BIGINT) AS run_no, any_value(action) AS action, c
 FROM r GROUP BY user_id, run_no"""
 
 
+def _day_number(ts: str) -> Column:
+    """Days since 1970; records without a time come before all others, as they do in a sort."""
+    return F.coalesce(F.unix_date(F.to_date(ts)), F.lit(-(2**31)))
+
+
 def group_action_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's (ts, event_id)-ordered events split into runs of the same action."""
     ev = common.events_once_normalised(spark, data_dir, ["user_id", "action", "ts"]).where(F.col("user_id").isNotNull())
-    order = ["ts", "event_id"]
-    prev = F.lag("action").over(keyed.ordered_window(["user_id"], order))
-    runs = keyed.adjacent_runs(ev, ["user_id"], order, ~prev.eqNullSafe(F.col("action")))
+    runs = keyed.runs_across_parts(
+        ev.withColumn("day", _day_number("ts")), ["user_id"], "day", ["ts", "event_id"], "action",
+        lambda previous, action: ~previous.eqNullSafe(action),
+    )
     return runs.groupBy("user_id", "run_no").agg(
         F.first("action").alias("action"),
         F.count(F.lit(1)).alias("events"),
@@ -280,9 +286,10 @@ def sessionize_by_inactivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """User sessions rebuilt from event times: a new session after 30 idle minutes."""
     ev = common.events_once(spark, data_dir, ["user_id", "item_id", "ts"])
     ev = ev.where(F.col("user_id").isNotNull() & (F.col("ts") >= _span_start()))
-    order = ["ts", "event_id"]
-    prev = F.lag("ts").over(keyed.ordered_window(["user_id"], order))
-    runs = keyed.adjacent_runs(ev, ["user_id"], order, micros_between(F.col("ts"), prev) > SESSION_GAP_US, "session_no")
+    runs = keyed.runs_across_parts(
+        ev.withColumn("day", _day_number("ts")), ["user_id"], "day", ["ts", "event_id"], "ts",
+        lambda previous, ts: micros_between(ts, previous) > SESSION_GAP_US, "session_no",
+    )
     return runs.groupBy("user_id", "session_no").agg(
         F.min("ts").alias("start_ts"),
         F.max("ts").alias("end_ts"),
