@@ -163,7 +163,9 @@ def partial_scores(prefs: DataFrame, nbrs: DataFrame, exact_decimal: bool = Fals
     """``user_id, via_item, item_id, contribution = pref(u, via) * sim(via, item)``."""
     p = prefs.select("user_id", F.col("item_id").alias("via_item"), "pref")
     nb = nbrs.select(F.col("item_a").alias("via_item"), F.col("item_b").alias("item_id"), "sim")
-    joined = p.join(nb, "via_item")
+    # Neighbours come out of a window already placed by item, and Spark can't split a hot item of such a join.
+    # A second key makes it shuffle both sides for this join, which lets it split them.
+    joined = p.withColumn("_hash", F.xxhash64("via_item")).join(nb.withColumn("_hash", F.xxhash64("via_item")), ["via_item", "_hash"])
     if exact_decimal:
         contribution = F.col("pref").cast("decimal(20,0)") * F.col("sim").cast("decimal(10,6)")
     else:
