@@ -21,7 +21,6 @@ from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import udtf
 
@@ -174,37 +173,39 @@ def custom_reducer(df: DataFrame, keys: Sequence[str], order: Sequence[str], mak
     return fn(table)
 
 
-def keyed_job(df: DataFrame, mapper: Callable[[], Mapper], map_schema: T.StructType | str, key: str, value: str,
+def keyed_job(df: DataFrame, mapper: Callable[[], Mapper], map_schema: T.StructType | str, key: str | Sequence[str], value: str,
               combiner: Callable[[object, object], object] | None = None,
               reducer: Callable[[tuple, Iterator[pa.RecordBatch]], Iterable[tuple]] | None = None,
-              out_schema: T.StructType | str | None = None) -> DataFrame:
-    """A whole keyed job: user mapper, optional user combiner before the shuffle, grouping and user reducer."""
+              out_schema: T.StructType | str | None = None, group_on: Sequence[str] | None = None,
+              ordered_reducer: Callable[[], Reducer] | None = None) -> DataFrame:
+    """A whole keyed job: user mapper, optional user combiner before the shuffle, grouping and user reducer.
+
+    ``key`` may have several columns.  ``group_on`` names those that form a group,
+    all of them by default.  An ``ordered_reducer`` takes the place of ``reducer``
+    and gets each group's records one at a time, sorted by the rest of the key and
+    then by value.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    groups = list(group_on or keys)
     mapped = custom_mapper(df, mapper, map_schema)
     if combiner is not None:
-        mapped = combine_in_partition(mapped, [key], combiner, value)
+        mapped = combine_in_partition(mapped, keys, combiner, value)
+    if ordered_reducer is not None:
+        return custom_reducer(mapped, groups, [*(k for k in keys if k not in groups), value], ordered_reducer, out_schema)
     if reducer is None:
         return mapped
-    return reduce_groups_arrow(mapped, [key], reducer, out_schema)
+    return reduce_groups_arrow(mapped, groups, reducer, out_schema)
+
 
+def chain(df: DataFrame, *steps: Callable[[DataFrame], DataFrame], save_to: str | None = None) -> DataFrame:
+    """Feed each job's result to the next one, as one lazy plan.
 
-def chain(df: DataFrame, *steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Feed each job's result to the next one, as one lazy plan."""
-    for step in steps:
+    With ``save_to``, the result of every job but the last is written there as
+    Parquet, in folders numbered from 1, and read back for the next job.
+    """
+    for number, step in enumerate(steps, 1):
         df = df.transform(step)
+        if save_to is not None and number < len(steps):
+            df.write.parquet(f"{save_to}/{number}")
+            df = df.sparkSession.read.schema(df.schema).parquet(f"{save_to}/{number}")
     return df
-
-
-def sum_reducer(name: str) -> Callable[[tuple, Iterator[pa.RecordBatch]], Iterable[tuple]]:
-    """A reducer that sums column ``name`` of each key's records."""
-
-    def reduce(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterable[tuple]:
-        total = 0
-        for b in batches:
-            total += sum(v for v in b.column(name).to_pylist() if v is not None)
-        yield (*key, total)
-
-    return reduce
-
-
-def counts(df: DataFrame, key: str, name: str = "n") -> DataFrame:
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
