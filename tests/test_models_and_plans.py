@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -55,8 +56,12 @@ def _check_lists(rows, seen):
 
 def test_als_lists_hold_only_unseen_items(spark, sf0001):
     rows = analytics.als_implicit_recommend(spark, sf0001).collect()
-    per_user = _check_lists(rows, _seen(sf0001))
-    assert len(per_user) > 10
+    seen = _seen(sf0001)
+    per_user = _check_lists(rows, seen)
+    held = Counter(user for user, _ in seen)
+    items = len({item for _, item in seen})
+    # Full lists for all, however many items a user has seen.
+    assert {u: len(recs) for u, recs in per_user.items()} == {u: min(10, items - n) for u, n in held.items() if n < items}
 
 
 def test_random_walk_lists_hold_only_unseen_items(spark, sf0001):
@@ -65,6 +70,20 @@ def test_random_walk_lists_hold_only_unseen_items(spark, sf0001):
     assert len(per_user) > 10
 
 
+def test_scoring_joins_two_plain_shuffles(spark, sf0001):
+    """Spark splits the hot items of a join only if a shuffle made for the join feeds each side."""
+    prefs = common.prefs_from_log(spark, sf0001)
+    nbrs = itemcf.neighbours(itemcf.cooccurrence(itemcf.capped_history(prefs, 100)), 20)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = itemcf.partial_scores(prefs, nbrs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(via_item" in line and "_hash" in line]
+    assert len(shuffles) == 2
+
+
 def test_flagship_plan_has_no_cartesian_product_and_prunes_columns(spark, sf001):
     recs = itemcf.recommend(common.prefs_from_log(spark, sf001))
     plan = recs._jdf.queryExecution().executedPlan().toString()
