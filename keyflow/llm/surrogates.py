@@ -80,7 +80,8 @@ def _surrogate(kind: Column, entity: Column, attempt: int, key: str) -> Column:
     checked = _luhn_digit(F.substring(entity, F.lit(1), size - 1)) == F.substring(entity, size, F.lit(1))
     card = F.concat(body, F.when(checked, _luhn_digit(body)).otherwise(F.substring(digits, 100, 1)))
     cyrillic = entity.rlike(r"\p{IsCyrillic}")
-    picks = F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: F.conv(F.substring(hexed, i, F.lit(1)), 16, 10).cast("int") + 1)
+    # Names grow with each attempt, so there are always more of them than people.
+    picks = F.transform(F.sequence(F.lit(1), F.lit(4 + 2 * attempt)), lambda i: F.conv(F.substring(hexed, i, F.lit(1)), 16, 10).cast("int") + 1)
 
     def name(syllables: list[str]) -> Column:
         return F.array_join(F.transform(picks, lambda i: F.element_at(F.array(*map(F.lit, syllables)), i)), "")
