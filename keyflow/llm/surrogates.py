@@ -13,14 +13,41 @@ FEMALE_TITLES = ["Mrs", "Ms", "Miss", "Frau", "Señora", "Madame", "Mme", "Г-ж
 MALE_TITLES = ["Mr", "Herr", "Señor", "Monsieur", "Г-н"]
 _TITLES = "|".join(sorted(FEMALE_TITLES + MALE_TITLES, key=len, reverse=True))
 
+# A name of two letters or more, such as Smith-Jones, O'Brien, d'Artagnan or N'Dour.
+_NAME = r"(?:d['’]\p{Lu}|\p{Lu}['’]\p{Lu}|\p{Lu}['’](?=\p{L}{4})|\p{Lu}\p{M}*(?=\p{L}))[\p{L}\p{M}]+(?:['’]\p{Lu}[\p{L}\p{M}]*|-[\p{L}\p{M}]+)*"
+# What may stand before a name: further titles, initials and particles.
+_BEFORE = r"(?:(?:Dr|Prof|Dra)\b\.? ?|\p{Lu}(?:\. ?| )|(?:van|von|der|den|de|del|della|di|da|dos|du|zu|ter|ten|bin|ibn|al|de las?|de los) )*"
+
+CARD_NUMBERS = [
+    r"6\d{3}(?:[ -]?\d{4}){3}[ -]?\d{3}",
+    r"\d{4}(?:[ -]?\d{4}){3}",
+    r"\d{4}[ -]?\d{6}[ -]?\d{5}",
+    # Other numbers of these lengths, such as times, are common; those of cards start with these digits.
+    r"3[0689]\d{2}[ -]?\d{6}[ -]?\d{4}",
+    r"4\d{3}(?:[ -]?\d{3}){3}",
+    r"[456]\d{16,18}",
+]
+# Ten digits, as (017) 555-7713: the country code 1 is left out.
+NORTH_AMERICAN = r"(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+NATIONAL_PHONES = [
+    NORTH_AMERICAN,
+    r"\(\d{2,3}\)(?=(?:[ .-]?\d){6})(?:[ .-]?\d{2,4}){2,4}",
+    # With a leading 0, as (030) 1234567, 06 12 34 56 78 or 0171/1234567; dates are left alone.
+    r"\(0\d{1,4}\)(?=(?:[ .-]?\d){5})(?:[ .-]?\d{2,8}){1,4}",
+    r"(?!\d\d[./-]\d\d[./-]\d{4})(?=(?:\d[ ./-]?){8,13}\d(?![ ./-]?\d))0\d{1,4}(?:[ ./-]?\d{2,8}){1,5}",
+    # Nine digits, as 612 34 56 78 or 91 123 45 67.
+    r"[6-9]\d{2}(?:[ .-]\d{2}){3}",
+    r"[89]\d[ .-]\d{3}(?:[ .-]\d{2}){2}",
+]
+
 # Kinds in the order in which they are tried at one place.
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)",
-    "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)",
-    "card": r"(?<![\w.-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{4}(?!\w|-\d)",
+    "card": rf"(?<![\w.-])(?:{'|'.join(CARD_NUMBERS)})(?!\w|-\d)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "person": rf"(?<!\w)(?:{_TITLES})\.? \p{{Lu}}\p{{L}}+",
+    "phone": rf"(?<![\w+])\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)|\d{{1,4}})(?:[ .-]?\d{{2,4}}){{2,4}}(?!\w)|(?<![\w+.,/:-])(?:{'|'.join(NATIONAL_PHONES)})(?![\w:]|[.,/-]\d)",
+    "person": rf"(?<!\w)(?:{_TITLES})\.?\s{_BEFORE}{_NAME}(?: (?!(?:{_TITLES})(?!\p{{L}})){_BEFORE}{_NAME}){{0,4}}",
 }
 ANY = "|".join(PATTERNS.values())
 # Texts without any of these characters or titles hold no entity; a cheap test that spares most of them the full search.
@@ -32,16 +59,19 @@ CYRILLIC_SYLLABLES = ["ба", "бе", "да", "де", "фа", "га", "жо", "
 
 def _kind(mention: Column) -> Column:
     kind = F.lit("person")
-    for name in ["ssn", "card", "phone", "ip", "email"]:
+    for name in ["phone", "ssn", "card", "ip", "email"]:
         kind = F.when(mention.rlike(rf"^(?:{PATTERNS[name]})$"), name).otherwise(kind)
     return kind
 
 
 def _identity(kind: Column, mention: Column) -> Column:
-    """What mentions of one entity have in common, whatever their layout."""
-    title_female = mention.rlike(rf"^(?:{'|'.join(FEMALE_TITLES)})\b")
-    person = F.concat(F.when(title_female, "f ").otherwise("m "), F.lower(F.regexp_extract(mention, r"(\p{L}+)$", 1)))
-    return F.when(kind.isin("phone", "card", "ssn"), F.regexp_replace(mention, r"\D", "")).when(kind == "person", person).otherwise(F.lower(mention))
+    """What mentions of one entity have in common, whatever their layout: people have their title's gender and their surname."""
+    title_female = mention.rlike(rf"^(?:{'|'.join(FEMALE_TITLES)})(?!\p{{L}})")
+    surname = F.translate(F.lower(F.regexp_extract(mention, r"(\S+)$", 1)), "’", "'")
+    person = F.concat(F.when(title_female, "f ").otherwise("m "), surname)
+    digits = F.regexp_replace(mention, r"\D", "")
+    digits = F.when((kind == "phone") & mention.rlike(f"^{NORTH_AMERICAN}$"), F.concat(F.lit("1"), digits)).otherwise(digits)
+    return F.when(kind.isin("phone", "card", "ssn"), digits).when(kind == "person", person).otherwise(F.lower(mention))
 
 
 def _luhn_digit(digits: Column) -> Column:
@@ -124,9 +154,11 @@ def _as_surrogate(kind: Column, entity: Column) -> Column:
 
 def _in_layout(kind: Column, mention: Column, surrogate: Column) -> Column:
     """The surrogate written as the mention is: its separators, or its title."""
-    gaps, digits = F.split(mention, "[0-9]"), F.split(surrogate, "")
+    gaps = F.split(mention, "[0-9]")
+    # A number written without its country code takes the last digits.
+    digits = F.split(F.right(surrogate, F.size(gaps) - 1), "")
     spread = F.array_join(F.zip_with(gaps, digits, lambda gap, digit: F.concat(gap, F.coalesce(digit, F.lit("")))), "")
-    titled = F.concat(F.regexp_extract(mention, r"^(.* )", 1), surrogate)
+    titled = F.concat(F.regexp_extract(mention, rf"^((?:{_TITLES})\.?\s)", 1), surrogate)
     return F.when(kind.isin("phone", "card", "ssn"), spread).when(kind == "person", titled).otherwise(surrogate)
 
 
@@ -136,7 +168,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     A surrogate is drawn from a hash under the secret ``key``, so only its holder
     can tell which entity it stands for.  It has the entity's type and format: the
     same separators and number of digits, a valid check digit where the card
-    number had one, a name of the title's gender in the name's script.  One entity
+    number had one, a name of the title's gender in the name's script, which stands
+    for all names after the title.  People are told apart by gender and surname, and
+    all capitalised words that follow a title count as names.  One entity
     has one surrogate in the whole corpus, in whatever layout it is written, and
     different entities have different ones.
 
