@@ -21,14 +21,17 @@ SYMBOLS = byte_set("#*$%&|<>")
 # n-word run, by n, and in later copies of whole lines.  They lie at or above what
 # the base rule allows (30% with first occurrences is some 15% without), so a short
 # text may repeat one line.
-MAX_RUN_SHARE = {5: 0.20, 6: 0.19, 7: 0.18, 8: 0.17, 9: 0.16, 10: 0.15}
+MAX_RUN_SHARE = {2: 0.30, 3: 0.20, 4: 0.20, 5: 0.20, 6: 0.19, 7: 0.18, 8: 0.17, 9: 0.16, 10: 0.15}
 MAX_LINE_SHARE = 0.20
+# Long prose repeats runs of up to 4 words by chance, so only copies that start within
+# so many words of the one before count; in text made of short repeats, all do.
+SHORT_RUN, NEAR_WORDS = 4, 500
 
 MEASURES = {"n_words": pa.int64(), "word_chars": pa.int64(), "n_symbols": pa.int64(), "n_dup_lines": pa.int64(), "n_repeat_words": pa.int64(), "dup_line_share": pa.float64(), "dup_run_shares": pa.list_(pa.float64())}
 
 
-def _repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all keys that occur more than once, and of their later occurrences."""
+def _repeated(keys: np.ndarray, within: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all keys that occur more than once, and of their later occurrences (``within`` so many places of the one before)."""
     ordered = np.sort(keys)
     again = ordered[1:][ordered[1:] == ordered[:-1]]
     if not len(again):
@@ -36,7 +39,10 @@ def _repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     again = again[np.concatenate(([True], again[1:] != again[:-1]))]
     at = np.flatnonzero(again[np.minimum(np.searchsorted(again, keys), len(again) - 1)] == keys)
     by_key = at[np.argsort(keys[at], kind="stable")]
-    later = by_key[1:][keys[by_key[1:]] == keys[by_key[:-1]]]
+    same = keys[by_key[1:]] == keys[by_key[:-1]]
+    if within is not None:
+        same &= np.diff(by_key) <= within
+    later = by_key[1:][same]
     return at, np.sort(later)
 
 
@@ -71,7 +77,7 @@ def _measure(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     repeat_words, shares = np.zeros(n_docs, np.int64), []
     for n, runs in window_hashes(words, sorted({REPEAT_WINDOW, *MAX_RUN_SHARE})):
         inside = np.flatnonzero(word_doc[: len(runs)] == word_doc[n - 1 :]) if len(runs) else np.zeros(0, np.int64)
-        every, later = _repeated(runs[inside] ^ salts[word_doc[inside]])
+        every, later = _repeated(runs[inside] ^ salts[word_doc[inside]], NEAR_WORDS if n <= SHORT_RUN else None)
         if n == REPEAT_WINDOW:
             repeat_words = total(_covered(inside[every], n, len(words)), first)
         if n in MAX_RUN_SHARE:
@@ -96,7 +102,8 @@ def repetition_rules(docs: DataFrame) -> DataFrame:
     One row per input row.  ``n_repeat_words`` counts the words in 8-word runs
     that a text holds twice or more, first occurrence included;
     ``dup_run_shares`` and ``dup_line_share`` are the shares of word characters
-    in later copies of runs (of 5 to 10 words) and lines.  ``base_failed`` marks
+    in later copies of runs (of 2 to 10 words, in this order) and lines; copies of
+    runs of up to 4 words count if they are near the one before.  ``base_failed`` marks
     texts that are too short or repeat too many words; ``kept`` texts pass that
     and every share's limit.  Null and empty texts have no words and fail.
     Rows are judged one by one, so repeated rows, null ids and further columns
