@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm import (
+    collocations,
     decontamination,
     jaccard_join,
     line_dedup,
@@ -16,12 +17,21 @@ from keyflow.llm import (
     sharding,
     surrogates,
     token_counts,
+    url_filter,
 )
 from keyflow.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
 SURROGATE_KEY = "demonstration key; use a secret of your own"
 HELD_OUT_FOLD, FOLDS = 2, 4
+# Host, path and verdict of each rule.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +99,14 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their four-word shingles."""
     return jaccard_join.jaccard_components(_documents(spark, data_dir), shingle_words=4, percent=85)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading phrases of two to four words in each language."""
+    return collocations.phrase_collocations(_documents(spark, data_dir))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.filter_urls(read_table(spark, data_dir, "pages"), rules)
