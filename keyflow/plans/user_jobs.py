@@ -138,9 +138,14 @@ def count_histogram(counts: DataFrame) -> DataFrame:
     return counts.groupBy(F.col("n").alias("occurrences")).agg(F.count(F.lit(1)).alias("tokens"))
 
 
-def review_word_count_histogram(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
+def word_count_histogram(ratings: DataFrame, save_to: str | None = None) -> DataFrame:
     """Two chained keyed jobs: token counts, saved under ``save_to`` if given, then a histogram of the counts."""
-    return jobs.chain(read_table(spark, data_dir, "ratings"), review_word_count, count_histogram, save_to=save_to)
+    return jobs.chain(ratings, review_word_count, count_histogram, save_to=save_to)
+
+
+def review_word_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many review words occur each number of times."""
+    return word_count_histogram(read_table(spark, data_dir, "ratings"))
 
 
 # Unicode white space in DuckDB regular expressions (its \s is ASCII only).
