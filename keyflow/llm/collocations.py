@@ -26,7 +26,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 # Occurrences handled at once in a task.
-JOINED_ROWS = 1_000_000
+JOINED_ROWS = 1 << 17
 # The filter of frequent groups has so many bits, whatever their number.
 FILTER_BITS = 1 << 26
 _STEP = np.uint64(0xD6E8FEB86659FD93)
