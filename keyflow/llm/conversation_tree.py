@@ -196,9 +196,10 @@ class _Digest:
     def __init__(self):
         self.path, self.hasher = None, hashlib.sha256()
 
-    def add(self, record: dict) -> None:
-        self.hasher.update((record["ids"] if self.path is None else "," + record["ids"]).encode())
-        self.path = record["path"]
+    def add(self, records: pa.RecordBatch) -> None:
+        for path, ids in zip(records.column("path").to_pylist(), records.column("ids").to_pylist()):
+            self.hasher.update((ids if self.path is None else "," + ids).encode())
+            self.path = path
 
     def finish(self) -> Iterable[tuple]:
         yield self.path, self.hasher.hexdigest()
