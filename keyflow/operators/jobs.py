@@ -8,8 +8,9 @@ run through Arrow in batches:
 * :func:`combine_in_partition` - a user combiner applied to each partition's
   records before the shuffle, folding equal keys into one partial.
 * :func:`custom_reducer` - a user reducer over each key's records in a given
-  order, as a Python table function over ``TABLE(...) PARTITION BY ... ORDER BY``;
-  records are streamed to it one by one, so a key's values never have to fit in memory.
+  order; they reach it in batches, so a key's values never have to fit in memory.
+* :func:`reduce_in_parts` - the same for reducers whose results can be merged, with
+  large keys spread over tasks.
 * :func:`keyed_job` - map, combine, group and reduce as one lazy plan.
 * :func:`chain` - run jobs one after another, optionally saving each result.
 """
@@ -20,9 +21,8 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
-from pyspark.sql.functions import udtf
 
 from keyflow.session import ship_library
 
@@ -140,56 +140,96 @@ def reduce_groups_arrow(df: DataFrame, keys: Sequence[str], reduce: Callable[[tu
 
 
 class Reducer(Protocol):
-    """User reducer over one key's records in order: ``add`` each record, then ``finish``."""
+    """User reducer over one key's records in order: ``add`` each run of records, then ``finish``.
 
-    def add(self, record: dict) -> None: ...
+    A key's records arrive in one or more record batches, so they never have to
+    fit into memory together.
+    """
+
+    def add(self, records: pa.RecordBatch) -> None: ...
 
     def finish(self) -> Iterable[tuple]: ...
 
 
+def _key_starts(batch: pa.RecordBatch, keys: Sequence[str], previous: tuple | None) -> tuple[list[int], tuple]:
+    """Rows at which another key starts, and the last row's key."""
+    found = list(zip(*(batch.column(k).to_pylist() for k in keys)))
+    return [i for i, key in enumerate(found) if key != (found[i - 1] if i else previous)], found[-1]
+
+
 def custom_reducer(df: DataFrame, keys: Sequence[str], order: Sequence[str], make_reducer: Callable[[], Reducer],
                    schema: T.StructType | str) -> DataFrame:
     """Run a user reducer over each key's records sorted by ``order``.
 
-    Spark partitions the table by ``keys`` and sorts each partition by
-    ``order``; a fresh reducer receives one key's records one at a time and
-    emits rows when the key ends.
+    Spark partitions the table by ``keys`` and sorts each partition; a fresh
+    reducer takes each key's records in order and emits rows when the key ends.
+    Null keys form a group.
     """
     ship_library(df.sparkSession)
     out_schema = _schema_of(schema)
+    arrow_schema = pa.schema([pa.field(f.name, _to_arrow_type(f.dataType)) for f in out_schema.fields])
+    key_names = list(keys)
 
-    class _Reduce:
-        def __init__(self):
-            self.reducer = make_reducer()
-
-        def eval(self, row):
-            self.reducer.add(row.asDict())
-
-        def terminate(self):
-            yield from self.reducer.finish()
+    def rows_of(out: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(c), type=f.type) for c, f in zip(zip(*out), arrow_schema)], schema=arrow_schema)
 
-    fn = udtf(_Reduce, returnType=out_schema)
-    table = df.asTable().partitionBy(*keys).orderBy(*order)
-    return fn(table)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reducer, key = None, None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            starts, key = _key_starts(batch, key_names, key)
+            out: list[tuple] = []
+            # What stands before the first start goes on with the key of the last batch.
+            for number, (start, end) in enumerate(zip([0, *starts], [*starts, batch.num_rows])):
+                if number > 0:
+                    if reducer is not None:
+                        out.extend(reducer.finish())
+                    reducer = make_reducer()
+                if end > start:
+                    reducer.add(batch.slice(start, end - start))
+            if out:
+                yield rows_of(out)
+        if reducer is not None and (out := list(reducer.finish())):
+            yield rows_of(out)
+
+    placed = df.repartition(*key_names).sortWithinPartitions(*key_names, *order)
+    return placed.mapInArrow(run, out_schema)
+
+
+def reduce_in_parts(df: DataFrame, keys: Sequence[str], part: str, order: Sequence[str], make_reducer: Callable[[], Reducer]) -> DataFrame:
+    """Run a mergeable user reducer over each part of a key, then over the results of the key's parts in order.
+
+    ``part`` cuts a key's records into pieces that follow each other, such as days
+    or files, so a key with very many records is spread over tasks.  The reducer
+    must return rows like those it takes, and may get its own results to merge.
+    """
+    inside = custom_reducer(df, [*keys, part], order, make_reducer, df.schema)
+    return custom_reducer(inside, keys, [part], make_reducer, df.schema)
 
 
 def keyed_job(df: DataFrame, mapper: Callable[[], Mapper], map_schema: T.StructType | str, key: str | Sequence[str], value: str,
               combiner: Callable[[object, object], object] | None = None,
               reducer: Callable[[tuple, Iterator[pa.RecordBatch]], Iterable[tuple]] | None = None,
-              out_schema: T.StructType | str | None = None, group_on: Sequence[str] | None = None,
+              out_schema: T.StructType | str | None = None, group_on: Sequence[str | Column] | None = None,
               ordered_reducer: Callable[[], Reducer] | None = None) -> DataFrame:
     """A whole keyed job: user mapper, optional user combiner before the shuffle, grouping and user reducer.
 
-    ``key`` may have several columns.  ``group_on`` names those that form a group,
-    all of them by default.  An ``ordered_reducer`` takes the place of ``reducer``
-    and gets each group's records one at a time, sorted by the rest of the key and
-    then by value.
+    ``key`` may have several columns.  ``group_on`` says what forms a group: names
+    of key columns, all of them by default, or expressions over the key, which
+    reducers see as ``group_1``, ``group_2`` and so on.  An ``ordered_reducer`` takes
+    the place of ``reducer`` and gets each group's records sorted by the rest of the
+    key and then by value.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    groups = list(group_on or keys)
     mapped = custom_mapper(df, mapper, map_schema)
     if combiner is not None:
         mapped = combine_in_partition(mapped, keys, combiner, value)
+    groups = []
+    for number, rule in enumerate(group_on or keys, 1):
+        groups.append(rule if isinstance(rule, str) else f"group_{number}")
+        if not isinstance(rule, str):
+            mapped = mapped.withColumn(groups[-1], rule)
     if ordered_reducer is not None:
         return custom_reducer(mapped, groups, [*(k for k in keys if k not in groups), value], ordered_reducer, out_schema)
     if reducer is None:

@@ -159,3 +159,32 @@ def cogroup_by_key(key: str, inputs: Mapping[str, tuple[DataFrame, str]], sort:
 def join_by_key(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys``: inner, left, right, full, left_semi or left_anti."""
     return left.join(right, list(keys), how)
+
+
+def join_latest_before(left: DataFrame, right: DataFrame, keys: Sequence[str], at: str, within: Column,
+                       tie: Sequence[str] = (), name: str = "latest") -> DataFrame:
+    """Each row of ``left`` with the latest earlier row of ``right`` that has its keys, as the struct ``name``.
+
+    Earlier means a smaller time ``at``, by no more than ``within`` (an interval).
+    Of rows at the same time, the last by ``tie`` counts.  Rows of ``left`` without
+    one, with a null key or without a time get null; none is lost or repeated.
+
+    Both sides are merged in order, and each row takes the last value seen.  Keys
+    are cut by day for this, and each day starts with what the days before it
+    leave, so a key with very many rows is spread over tasks.
+    """
+    rest = [c for c in right.columns if c not in (at, *tie, *keys)]
+    found = F.struct(at, *tie, *rest).alias("_found")
+    day = F.to_date(at).alias("_day")
+    known = right.where(F.col(at).isNotNull()).dropna(subset=list(keys)).select(*keys, day, F.col(at).alias("_at"), found)
+    asking = left.select(*keys, day, F.col(at).alias("_at"), F.struct(*left.columns).alias("_row"))
+    merged = asking.unionByName(known, allowMissingColumns=True)
+    # At the same time, rows that ask come first, as only earlier rows count.
+    inside = run_window([*keys, "_day"], ["_at", F.col("_found").isNotNull(), "_found"])
+    seen = merged.withColumn("_seen", F.last("_found", True).over(inside)).where(F.col("_row").isNotNull())
+    days = merged.groupBy(*keys, "_day").agg(F.max("_found").alias("_latest"))
+    earlier = ordered_window(keys, ["_day"]).rowsBetween(Window.unboundedPreceding, -1)
+    opening = days.select(*keys, "_day", F.last("_latest", True).over(earlier).alias("_before"))
+    latest = F.coalesce("_seen", "_before")
+    near = F.when(latest[at] >= F.col("_at") - within, latest)
+    return seen.join(opening, [*keys, "_day"], "left").select("_row.*", near.alias(name))

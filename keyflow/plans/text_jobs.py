@@ -14,12 +14,6 @@ from keyflow.sources import text
 from keyflow.sources.tables import write_replacing
 
 
-def partition_value(path_col: str, name: str) -> F.Column:
-    """The decoded value of a ``name=value`` folder in a file path."""
-    raw = F.regexp_extract(F.col(path_col), name + r"=([^/]+)/", 1)
-    return F.url_decode(F.regexp_replace(raw, r"\+", "%2B"))
-
-
 def scan_named_lines(spark: SparkSession, root: str, name: str = "file_name") -> DataFrame:
     """``file_name, line_no, line`` for text files stored in ``name=<file>`` folders under ``root``."""
     lines = text.scan_lines(spark, root)
@@ -28,8 +22,8 @@ def scan_named_lines(spark: SparkSession, root: str, name: str = "file_name") ->
 
 def scan_named_offsets(spark: SparkSession, root: str, name: str = "file_name") -> DataFrame:
     """``file_name, offset, line`` for text files stored in ``name=<file>`` folders under ``root``."""
-    lines = text.scan_line_offsets(spark, root, recursive=True)
-    return lines.select(partition_value("file_path", name).alias("file_name"), "offset", "line")
+    lines = text.scan_line_offsets(spark, root)
+    return lines.select(F.col(name).cast("string").alias("file_name"), "offset", "line")
 
 
 def folder_of(path_col: str) -> F.Column:

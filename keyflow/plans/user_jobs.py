@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -167,26 +168,24 @@ def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class LongestGap:
-    """User reducer over one user's events in time order: count and longest pause."""
+    """User reducer over stretches of one user's time in order: their events and the longest pause in and between them."""
 
     def __init__(self):
-        self.user = None
-        self.events = 0
-        self.prev = None
-        self.best = 0
-
-    def add(self, record: dict) -> None:
-        self.user = record["user_id"]
-        ts = record["ts"]
-        if self.prev is not None:
-            gap = ts - self.prev
-            self.best = max(self.best, (gap.days * 86_400 + gap.seconds) * 1_000_000 + gap.microseconds)
-        self.prev = ts
-        self.events += 1
+        self.user = self.day = self.start = self.end = None
+        self.events, self.longest = 0, 0
+
+    def add(self, records: pa.RecordBatch) -> None:
+        starts, ends = (records.column(c).to_numpy(zero_copy_only=False).astype("datetime64[us]") for c in ("start_ts", "end_ts"))
+        if self.end is None:
+            self.user, self.day, self.start = records.column("user_id")[0].as_py(), records.column("day")[0].as_py(), starts[0]
+            self.end = starts[0]
+        pauses = (starts - np.concatenate(([self.end], ends[:-1]))).astype("int64")
+        self.longest = max(self.longest, int(pauses.max()), *records.column("max_gap_us").to_pylist())
+        self.events += sum(records.column("events").to_pylist())
+        self.end = ends[-1]
 
     def finish(self) -> Iterable[tuple]:
-        if self.events >= 2:
-            yield (self.user, self.events, self.best)
+        yield self.user, self.day, self.start.item(), self.end.item(), self.events, self.longest
 
 
 LONGEST_GAP_CUSTOM_REDUCER_SQL = "WITH " + common.EVENTS_ONCE_SQL + f""",
@@ -196,13 +195,15 @@ SELECT user_id, count(*) AS events, coalesce(max(gap), 0) AS max_gap_us FROM o G
 
 
 def longest_gap_custom_reducer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per user, the longest pause between consecutive events, from a user-written ordered reducer."""
+    """Per user, the longest pause between consecutive events, from a user-written reducer run by day and then over the days."""
     ev = common.events_once(spark, data_dir, ["user_id", "ts"])
     ev = ev.where(F.col("user_id").isNotNull() & (F.col("ts") >= F.lit(common.SPAN_START).cast("timestamp_ntz")))
-    return jobs.custom_reducer(
-        ev.select("user_id", "ts", "event_id"), ["user_id"], ["ts", "event_id"], LongestGap,
-        "user_id long, events long, max_gap_us long",
+    moments = ev.select(
+        "user_id", F.to_date("ts").alias("day"), F.col("ts").alias("start_ts"), F.col("ts").alias("end_ts"),
+        F.lit(1).cast("long").alias("events"), F.lit(0).cast("long").alias("max_gap_us"),
     )
+    found = jobs.reduce_in_parts(moments, ["user_id"], "day", ["start_ts"], LongestGap)
+    return found.where(F.col("events") >= 2).select("user_id", "events", "max_gap_us")
 
 
 # --- sinks and shards ----------------------------------------------------------------------------

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -48,15 +49,18 @@ def shared_dir(spark: SparkSession) -> str:
 
     On a cluster this setting names storage every executor can reach.  When it
     is unset, a local session gets a fresh local folder and a cluster an error.
+    The folder is chosen once for each application.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or getattr(sc, "_keyflow_dir", None) or sc.getCheckpointDir()
     if not base:
-        if not spark.sparkContext.master.startswith("local["):
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="keyflow-")
-    spark.sparkContext.setCheckpointDir(base)
+    if getattr(sc, "_keyflow_dir", None) != base:
+        # Spark makes a new folder inside the given one at each call.
+        sc.setCheckpointDir(base)
+        sc._keyflow_dir = base
     return base.rstrip("/")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from keyflow.operators import jobs, keyed
@@ -62,9 +63,10 @@ class _Listed:
     def __init__(self):
         self.key, self.found = None, []
 
-    def add(self, record):
-        self.key = record["k"]
-        self.found.append(f"{record['seq']}:{record['v']}")
+    def add(self, records):
+        for record in records.to_pylist():
+            self.key = record["k"]
+            self.found.append(f"{record['seq']}:{record['v']}")
 
     def finish(self):
         yield self.key, " ".join(self.found)
@@ -84,6 +86,31 @@ def test_keyed_job_sorts_each_group_by_the_rest_of_its_key(spark):
     # Equal keys may meet before the shuffle or not; their order and sum stay.
     assert found["a"] in ("1:3 2:10 10:1", "1:3 2:5 2:5 10:1")
 
+    # A grouping rule of the caller's own: keys that are equal but for their case, seq by tens.
+    out = jobs.keyed_job(
+        _records(spark), _Same, "k string, seq long, v long", ["k", "seq"], "v", out_schema="k string, found string",
+        group_on=[F.upper("k"), F.floor(F.col("seq") / 10)], ordered_reducer=_Listed,
+    )
+    assert _rows(out) == [("a", "10:1"), ("a", "1:3 2:5 2:5"), ("b", "1:7"), ("c", "1:None")]
+
+
+@pytest.mark.parametrize("rows_a_batch", [1, 3, 10_000])
+def test_reducers_get_each_key_whole_however_batches_fall(spark, rows_a_batch):
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(__import__(__name__))
+    rows = [(k, n, n) for k in ("x", "y", None, "z") for n in range(7)]
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    try:
+        spark.conf.set(name, str(rows_a_batch))
+        df = spark.createDataFrame(rows, "k string, seq long, v long").repartition(5)
+        out = jobs.custom_reducer(df, ["k"], ["seq"], _Listed, "k string, found string").collect()
+    finally:
+        spark.conf.set(name, before)
+    every = " ".join(f"{n}:{n}" for n in range(7))
+    assert sorted(map(tuple, out), key=repr) == sorted([(k, every) for k in ("x", "y", None, "z")], key=repr)
+
 
 def test_chain_can_save_its_steps(spark, tmp_path):
     steps = (lambda df: df.groupBy("k").count(), lambda df: df.groupBy("count").agg(F.count(F.lit(1)).alias("n")))
