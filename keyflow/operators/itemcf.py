@@ -86,17 +86,17 @@ def cooccurrence(history: DataFrame) -> DataFrame:
     A self-join on the user key: both sides share one shuffle, and adaptive
     execution splits users with long histories across tasks.  Only pairs with
     a <= b are emitted and counted, which halves the rows that reach the
-    partial aggregation and the pair shuffle; the counts are then mirrored to
-    b, a without another shuffle.
+    partial aggregation and the pair shuffle.  Each counted row then gives both
+    a, b and b, a, so the join runs once.
     """
     left = history.select("user_id", F.col("item_id").alias("item_a"))
     right = history.select("user_id", F.col("item_id").alias("item_b"))
     half = left.join(right, (left.user_id == right.user_id) & (F.col("item_a") <= F.col("item_b")))
     counted = half.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("n"))
-    mirrored = counted.where(F.col("item_a") < F.col("item_b")).select(
-        F.col("item_b").alias("item_a"), F.col("item_a").alias("item_b"), "n"
-    )
-    return counted.unionByName(mirrored)
+    there = F.struct("item_a", "item_b", "n")
+    back = F.struct(F.col("item_b").alias("item_a"), F.col("item_a").alias("item_b"), "n")
+    both = F.when(F.col("item_a") == F.col("item_b"), F.array(there)).otherwise(F.array(there, back))
+    return counted.select(F.inline(both))
 
 
 def diagonal(cooc: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ class Mapper(Protocol):
     def cleanup(self) -> Iterable[tuple]: ...
 
 
-def _schema_of(schema: T.StructType | str) -> T.StructType:
+def schema_of(schema: T.StructType | str) -> T.StructType:
     if isinstance(schema, T.StructType):
         return schema
     return T._parse_datatype_string(schema)
@@ -58,7 +58,7 @@ def custom_mapper(df: DataFrame, make_mapper: Callable[[], Mapper], schema: T.St
     Rows travel as Arrow batches, so 64-bit integers keep their exact values.
     """
     ship_library(df.sparkSession)
-    out_schema = _schema_of(schema)
+    out_schema = schema_of(schema)
     arrow_schema = pa.schema([pa.field(f.name, _to_arrow_type(f.dataType)) for f in out_schema.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +126,7 @@ def reduce_groups_arrow(df: DataFrame, keys: Sequence[str], reduce: Callable[[tu
                         schema: T.StructType | str) -> DataFrame:
     """Run a user reducer over each key's records, streamed as Arrow batches in no particular order."""
     ship_library(df.sparkSession)
-    out_schema = _schema_of(schema)
+    out_schema = schema_of(schema)
     arrow_schema = pa.schema([pa.field(f.name, _to_arrow_type(f.dataType)) for f in out_schema.fields])
 
     def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +166,7 @@ def custom_reducer(df: DataFrame, keys: Sequence[str], order: Sequence[str], mak
     Null keys form a group.
     """
     ship_library(df.sparkSession)
-    out_schema = _schema_of(schema)
+    out_schema = schema_of(schema)
     arrow_schema = pa.schema([pa.field(f.name, _to_arrow_type(f.dataType)) for f in out_schema.fields])
     key_names = list(keys)
 

@@ -83,3 +83,17 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
+
+
+def matches_file(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path or pattern matches a file, or a folder that holds one; names that start with _ or . don't count."""
+    fs, hpath = _fs_and_path(spark, pattern)
+    found = list(fs.globStatus(hpath) or [])
+    while found:
+        status = found.pop()
+        if str(status.getPath().getName())[:1] in "_.":
+            continue
+        if status.isFile():
+            return True
+        found += list(fs.listStatus(status.getPath()))
+    return False
