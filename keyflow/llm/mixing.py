@@ -12,6 +12,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 SOURCE_WEIGHTS = (1.0, 2.0, 3.0)
 MAX_COPIES = 3
 BUDGET_SHARE = 1.0
+# A row per source; with more sources than this, Spark chooses how to join them.
+SENT_SOURCES = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -70,22 +72,28 @@ def mix_sources(
 
     queued = with_running_total(sized, "size", [F.col("source").asc_nulls_last(), F.col("place")], group="source")
     by_source = sources.select(F.col("source").alias("_source"), "source_size", "weight", "target")
+    found = sources.agg((F.sum("source_size") * share).alias("budget"), F.count(F.lit(1)).alias("n")).first()
+    budget, few = found.budget or 0, found.n <= SENT_SOURCES
+
+    def sent(table: DataFrame) -> DataFrame:
+        """A few sources go to every task, so that the rows of a large source stay spread out."""
+        return F.broadcast(table) if few else table
+
     same_source = F.col("source").eqNullSafe(F.col("_source"))
     copies = (
-        queued.join(by_source, same_source)
+        queued.join(sent(by_source), same_source)
         .withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(max_copies - 1))))
         .withColumn("finish", (F.col("copy") * F.col("source_size") + F.col("running")) / F.col("weight"))
         .select("source", "place", "copy", "size", "finish")
     )
     order = [F.col("finish"), F.col("source").asc_nulls_last(), F.col("copy"), F.col("place")]
-    budget = sources.agg((F.sum("source_size") * share).alias("budget")).first().budget or 0
     taken = with_running_total(copies, "size", order).where(F.col("running") <= F.lit(budget))
 
     # A source's taken copies are the first of its queue, so the last one tells them all.
     last = taken.groupBy(F.col("source").alias("_source")).agg(F.max(F.struct("copy", "place")).alias("_last"))
     ends = by_source.join(last.withColumnRenamed("_source", "_taken"), F.col("_source").eqNullSafe(F.col("_taken")), "left").drop("_taken")
     taken_copies = F.col("_last.copy") + F.when(F.col("place") <= F.col("_last.place"), 1).otherwise(0)
-    return keyed.join(ends, same_source).select("doc", "size", "source_size", "target", F.coalesce(taken_copies, F.lit(0)).alias("copies"))
+    return keyed.join(sent(ends), same_source).select("doc", "size", "source_size", "target", F.coalesce(taken_copies, F.lit(0)).alias("copies"))
 
 
 def mixed_documents(docs: DataFrame, **options: object) -> DataFrame:
