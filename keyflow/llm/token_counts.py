@@ -92,9 +92,11 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = TOKEN_LIMIT, comm
         F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "text"
     )
     summed = rows.mapInArrow(_sum_common(common), "row long, doc_id long, n_bytes long, common long, words array<binary>, times array<int>")
+    # A document without a rare word gets one that no text holds, as a null would bring all of them to one task.
+    word = F.coalesce(F.col("rare.words").cast("string"), F.concat(F.lit("\n"), F.col("row").cast("string")))
     # The first of a document's rare words carries the sum of its common ones.
     rare = summed.select("row", "doc_id", "n_bytes", "common", F.posexplode_outer(F.arrays_zip("words", "times")).alias("at", "rare")).select(
-        "row", "doc_id", "n_bytes", F.when(F.coalesce("at", F.lit(0)) == 0, F.col("common")).otherwise(0).alias("common"), F.col("rare.words").cast("string").alias("word"), F.col("rare.times").alias("times")
+        "row", "doc_id", "n_bytes", F.when(F.coalesce("at", F.lit(0)) == 0, F.col("common")).otherwise(0).alias("common"), word.alias("word"), F.col("rare.times").alias("times")
     )
     known = rare.join(pieces.select("word", "pieces"), "word", "left")
     tokens = F.sum(F.col("common") + F.coalesce(F.col("times") * F.col("pieces"), F.lit(0)))
