@@ -29,7 +29,8 @@ BASE_RULES = [
 FURTHER_RULES = [
     SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+"),
     SecretRule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
-    SecretRule("url_login", r"[a-z][a-z0-9+.-]*://[^\s/:@]+:[^\s/:@]+@[^\s/]+"),
+    # Without a bound on the scheme, each letter of a long run would start a search to the run's end.
+    SecretRule("url_login", r"[a-z][a-z0-9+.-]{0,30}://[^\s/:@]+:[^\s/:@]+@[^\s/]+"),
     SecretRule("github", r"(ghp|gho|ghu|ghs|ghr)_[A-Za-z0-9]+", 0, 40),
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]+", 0, 20),
 ]

@@ -16,7 +16,7 @@ _TITLES = "|".join(sorted(FEMALE_TITLES + MALE_TITLES, key=len, reverse=True))
 # A name of two letters or more, such as Smith-Jones, O'Brien, d'Artagnan or N'Dour.
 _NAME = r"(?:d['’]\p{Lu}|\p{Lu}['’]\p{Lu}|\p{Lu}['’](?=\p{L}{4})|\p{Lu}\p{M}*(?=\p{L}))[\p{L}\p{M}]+(?:['’]\p{Lu}[\p{L}\p{M}]*|-[\p{L}\p{M}]+)*"
 # What may stand before a name: further titles, initials and particles.
-_BEFORE = r"(?:(?:Dr|Prof|Dra)\b\.? ?|\p{Lu}(?:\. ?| )|(?:van|von|der|den|de|del|della|di|da|dos|du|zu|ter|ten|bin|ibn|al|de las?|de los) )*"
+_BEFORE = r"(?:(?:Dr|Prof|Dra)\b\.? ?|\p{Lu}(?:\. ?| )|(?:van|von|der|den|de|del|della|di|da|dos|du|zu|ter|ten|bin|ibn|al|de las?|de los) ){0,8}"
 
 CARD_NUMBERS = [
     r"6\d{3}(?:[ -]?\d{4}){3}[ -]?\d{3}",
@@ -42,7 +42,8 @@ NATIONAL_PHONES = [
 
 # Kinds in the order in which they are tried at one place.
 PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    # A search starts only where a run of such characters does, or the last match ended, so long runs are read once.
+    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)",
     "card": rf"(?<![\w.-])(?:{'|'.join(CARD_NUMBERS)})(?!\w|-\d)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
