@@ -7,14 +7,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.llm.byte_words import range_hashes, slices, window_hashes, word_ranges
 from keyflow.session import ship_library
 
 PIECE_WORDS = 5
-MIN_ITEM_WORDS = 8
+# Shorter items are found too, but say too little to drop a document for.
+LEAK_WORDS = 8
+# Scripts written without spaces: each character counts as a word.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 BLOCK_BYTES = 16 << 20
 FILTER_BITS = 20
 
@@ -47,42 +50,52 @@ def best_match(pattern: list[int], text: list[int]) -> tuple[int, int]:
     return best, end
 
 
+class PieceIndex:
+    """Pieces of one length, by hash, with the items that hold them and where."""
+
+    def __init__(self, keys: list[int], owners: list[tuple[int, int]]):
+        found = np.array(keys, np.uint64)
+        order = np.argsort(found, kind="stable")
+        self.keys, self.owners = found[order], np.array(owners, np.int64)[order]
+        self.maybe = np.zeros(1 << FILTER_BITS, bool)
+        self.maybe[self.keys >> np.uint64(64 - FILTER_BITS)] = True
+
+    def hits(self, runs: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Position of each run that equals a piece, with the piece's item and offset."""
+        at = np.flatnonzero(self.maybe[runs >> np.uint64(64 - FILTER_BITS)])
+        low, high = np.searchsorted(self.keys, runs[at], "left"), np.searchsorted(self.keys, runs[at], "right")
+        for k in np.flatnonzero(high > low):
+            for item, offset in self.owners[low[k] : high[k]].tolist():
+                yield int(at[k]), item, offset
+
+
 class ItemPieces:
-    """Test items as word hashes, and an index of the pieces they are cut into.
+    """Test items as word hashes, and indexes of the pieces they are cut into.
 
     An item of p pieces may differ in p - 1 words: with that many edits at least
-    one piece stays whole, so exact hits of pieces find every match.
+    one piece stays whole, so exact hits of pieces find every match.  An item of
+    fewer words than a piece is one itself.
     """
 
     def __init__(self, texts: list[str]):
         self.words: list[list[int]] = []
-        keys, owners = [], []
+        found: dict[int, tuple[list, list]] = defaultdict(lambda: ([], []))
         for _, data, offsets in slices(pa.array(texts, pa.string())):
             starts, ends, first = word_ranges(data, offsets, _SEPARATORS)
             (words,) = range_hashes(data, (starts, ends))
             for a, b in zip(first[:-1], first[1:]):
                 item, own = len(self.words), words[a:b]
                 self.words.append(own.tolist())
-                if b - a >= MIN_ITEM_WORDS:
-                    ((_, runs),) = window_hashes(own, [PIECE_WORDS])
-                    keys.append(runs[::PIECE_WORDS])
-                    owners += [(item, k * PIECE_WORDS) for k in range(len(keys[-1]))]
-        found = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
-        order = np.argsort(found, kind="stable")
-        self.keys, self.owners = found[order], np.array(owners, np.int64).reshape(-1, 2)[order]
-        self.maybe = np.zeros(1 << FILTER_BITS, bool)
-        self.maybe[self.keys >> np.uint64(64 - FILTER_BITS)] = True
+                if b > a:
+                    length = min(PIECE_WORDS, int(b - a))
+                    ((_, runs),) = window_hashes(own, [length])
+                    keys, owners = found[length]
+                    keys += runs[::length].tolist()
+                    owners += [(item, at) for at in range(0, len(runs), length)]
+        self.indexes = {length: PieceIndex(*found[length]) for length in sorted(found)}
 
     def errors_allowed(self, item: int) -> int:
-        return len(self.words[item]) // PIECE_WORDS - 1
-
-    def hits(self, runs: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Position of each run that equals a piece, with the piece's item and offset."""
-        at = np.flatnonzero(self.maybe[runs >> np.uint64(64 - FILTER_BITS)])
-        low, high = np.searchsorted(self.keys, runs[at], "left"), np.searchsorted(self.keys, runs[at], "right")
-        for k in np.flatnonzero(high > low):
-            for item, offset in self.owners[low[k] : high[k]].tolist():
-                yield int(at[k]), item, offset
+        return max(0, len(self.words[item]) // PIECE_WORDS - 1)
 
     def matches(self, words: np.ndarray, hits: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, int]]:
         """Verified matches in one document: item, edits, first word, end."""
@@ -90,18 +103,23 @@ class ItemPieces:
         for at, item, offset in sorted(hits, key=lambda hit: hit[0] - hit[2]):
             n, spare = len(self.words[item]), self.errors_allowed(item)
             low, high = max(0, at - offset - spare), min(len(words), at - offset + n + spare)
-            if spans[item] and low < spans[item][-1][1] - spare:
+            if spans[item] and low < spans[item][-1][1]:
                 spans[item][-1][1] = max(spans[item][-1][1], high)
             else:
                 spans[item].append([low, high])
         for item, areas in spans.items():
-            pattern = self.words[item]
-            for low, high in areas:
+            pattern, spare = self.words[item], self.errors_allowed(item)
+            while areas:
+                low, high = areas.pop()
+                if high - low < len(pattern) - spare:
+                    continue
                 area = words[low:high].tolist()
                 edits, end = best_match(pattern, area)
-                if edits <= self.errors_allowed(item):
+                if edits <= spare:
                     _, back = best_match(pattern[::-1], area[:end][::-1])
                     yield item, edits, low + end - back, low + end
+                    # What stands before and after the match may hold the item again.
+                    areas += [[low, low + end - back], [low + end, high]]
 
 
 def _search(pieces: ItemPieces, item_ids: list[str | None]):
@@ -113,12 +131,12 @@ def _search(pieces: ItemPieces, item_ids: list[str | None]):
             for row, data, offsets in slices(batch.column("text")):
                 starts, ends, first = word_ranges(data, offsets, _SEPARATORS)
                 (words,) = range_hashes(data, (starts, ends))
-                ((_, runs),) = window_hashes(words, [PIECE_WORDS])
                 by_doc: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
-                for at, item, offset in pieces.hits(runs):
-                    doc = int(np.searchsorted(first, at, "right")) - 1
-                    if at + PIECE_WORDS <= first[doc + 1]:
-                        by_doc[doc].append((at - int(first[doc]), item, offset))
+                for length, runs in window_hashes(words, list(pieces.indexes)):
+                    for at, item, offset in pieces.indexes[length].hits(runs):
+                        doc = int(np.searchsorted(first, at, "right")) - 1
+                        if at + length <= first[doc + 1]:
+                            by_doc[doc].append((at - int(first[doc]), item, offset))
                 for doc, hits in by_doc.items():
                     rows += [(row + doc, *match) for match in pieces.matches(words[first[doc] : first[doc + 1]], hits)]
             found = np.array(rows, np.int64).reshape(-1, 5)
@@ -129,16 +147,21 @@ def _search(pieces: ItemPieces, item_ids: list[str | None]):
     return run
 
 
+def _comparable(text: str) -> Column:
+    return F.regexp_replace(F.lower(text), UNSPACED, " $1 ")
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Find every item of ``benchmark`` (item_id, text) in ``docs`` (doc_id, text).
 
     Both are compared as lower-case words without punctuation.  An item of n words
     matches a run of a document that differs from it in at most ``n // 5 - 1``
-    inserted, missing or changed words.  Items of fewer than 8 words say too
-    little to show a leak and are not searched.
+    inserted, missing or changed words, or in none if it has fewer than 10.  In
+    scripts without spaces each character is a word.
 
-    One row per match: doc_id, item_id, edits, first_word, end_word (word
-    positions in the document, end exclusive).  Documents without a match give no
+    One row per match that does not overlap a better one of the same item: doc_id,
+    item_id, edits, first_word, end_word (word positions in the document, end
+    exclusive).  Documents without a match give no
     row, and neither do null or empty texts and items.  Repeated documents or
     items give a row for each.  The items go to the executors in blocks of about
     ``block_bytes``; each block is searched in all documents, so a benchmark of
@@ -146,10 +169,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int =
     """
     spark = docs.sparkSession
     ship_library(spark)
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.lower("text").alias("text")).where("text is not null")
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), _comparable("text").alias("text")).where("text is not null")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // block_bytes + 1
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower("text").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _comparable("text").alias("text"))
     found = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
@@ -160,6 +183,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int =
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that hold a benchmark item; rows with a null doc_id stay."""
-    leaks = benchmark_matches(docs, benchmark).select(F.col("doc_id").alias("_leak")).distinct()
-    return docs.join(leaks, docs["doc_id"] == F.col("_leak"), "left_anti")
+    """``docs`` without the rows that hold a benchmark item of ``LEAK_WORDS`` words or more."""
+    telling = benchmark.where(F.regexp_count(_comparable("text"), F.lit(r"[0-9a-z[^\x00-\x7F]]+")) >= LEAK_WORDS)
+    row = F.xxhash64("doc_id", "text")
+    leaks = benchmark_matches(docs.select(row.alias("doc_id"), "text"), telling).select(F.col("doc_id").alias("_leak")).distinct()
+    return docs.join(leaks, row == F.col("_leak"), "left_anti")

@@ -126,7 +126,12 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
 
 def accepted_documents(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose text scores ``ACCEPT`` or more."""
+    """The rows of ``docs``, with all their columns, whose text scores ``ACCEPT`` or more.
+
+    A model that was fitted without rows of both classes can't judge, and is an error.
+    """
+    if not weights.any():
+        raise ValueError("the quality model has seen labelled texts of one class at most")
     ship_library(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
 

@@ -126,16 +126,33 @@ def test_leaks_equal_brute_force(spark):
         docs.append((i, ", ".join(text).upper()))
     table = spark.createDataFrame([*docs, (900, None), (901, ""), docs[0]], "doc_id long, text string")
     benchmark = spark.createDataFrame([*items, (90, None), (91, "")], "item_id int, text string")
-    want = set()
+    want, leaks = set(), set()
     for (d, text), (i, item) in itertools.product(docs, items):
         item = item.split()
-        if len(item) >= 8 and edit_distance_to_part(item, text.lower().replace(",", "").split()) <= len(item) // 5 - 1:
+        if edit_distance_to_part(item, text.lower().replace(",", "").split()) <= max(0, len(item) // 5 - 1):
             want.add((d, i))
+            leaks |= {d} if len(item) >= 8 else set()
     for block_bytes in (1 << 20, 700):
         got = decontamination.benchmark_matches(table, benchmark, block_bytes).collect()
         assert {(r.doc_id, r.item_id) for r in got} == want and len(want) > 20
     clean = decontamination.without_leaks(table, benchmark)
-    assert {r.doc_id for r in clean.collect()} == {r.doc_id for r in table.collect()} - {d for d, _ in want}
+    assert {r.doc_id for r in clean.collect()} == {r.doc_id for r in table.collect()} - leaks
+
+
+def test_every_match_of_short_repeated_and_unspaced_items(spark):
+    chinese = "春天的花园里有许多美丽的蝴蝶在阳光下自由地飞舞着寻找甜美的花蜜"
+    items = [(1, "red green blue"), (2, "one two three four five six seven eight"), (3, chinese), (4, "solo")]
+    two = items[1][1]
+    docs = [
+        (1, f"{two} {two}"), (2, f"x {two} y {two.replace('six', '')} z {two}"), (3, f"开始{chinese}结束"), (4, "Red, GREEN blue red green blue"),
+        (None, f"a solo and {two}"), (5, "green blue red"), (6, "nothing"),
+    ]
+    table, benchmark = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    got = Counter((r.doc_id, r.item_id, r.first_word, r.end_word) for r in decontamination.benchmark_matches(table, benchmark).collect())
+    n = len(chinese)
+    assert got == Counter([(1, 2, 0, 8), (1, 2, 8, 16), (2, 2, 1, 9), (2, 2, 18, 26), (3, 3, 2, 2 + n), (4, 1, 0, 3), (4, 1, 3, 6), (None, 4, 1, 2), (None, 2, 3, 11)])
+    # Items of a few words don't cost a document; rows without an id are judged too.
+    assert sorted(r.doc_id for r in decontamination.without_leaks(table, benchmark).collect()) == [4, 5, 6]
 
 
 def test_line_dedup_equals_brute_force(spark):

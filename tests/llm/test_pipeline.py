@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 
 
@@ -29,3 +31,16 @@ def test_each_stage_takes_effect(spark, tmp_path):
     sources = Counter(r.source for r in result)
     assert sources["src2"] > sources["src1"] > sources["src0"] > 0
     assert sorted((r.shard, r.slot) for r in result) == sorted((i % 24, i // 24) for i in range(len(result)))
+
+
+def test_shards_replace_columns_of_their_names(spark):
+    docs = spark.createDataFrame([(1, "a", 7, 8), (None, None, 7, 8)], "doc_id long, text string, shard int, slot string")
+    got = corpus_pipeline.assign_shards(spark, docs, "")
+    assert got.columns == ["doc_id", "text", "shard", "slot"] and got.count() == 2
+
+
+def test_labels_of_one_class_are_an_error(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "some text"), (2, "more text")], "doc_id long, text string")
+    spark.createDataFrame([(1, 1), (2, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    with pytest.raises(ValueError, match="one class"):
+        corpus_pipeline.accept_quality(spark, docs, str(tmp_path))
