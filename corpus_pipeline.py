@@ -35,8 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shuffle the documents into shards: their columns, shard and slot."""
-    return sharding.assign_shards(docs).select("doc.*", "shard", "slot")
+    """Shuffle the documents into shards: their columns, shard and slot, in place of columns of these names."""
+    return sharding.assign_shards(docs.drop("shard", "slot")).select("doc.*", "shard", "slot")
 
 
 STAGES = [
