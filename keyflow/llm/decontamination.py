@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.llm.byte_words import range_hashes, slices, window_hashes, word_ranges
@@ -16,8 +16,6 @@ from keyflow.session import ship_library
 PIECE_WORDS = 5
 # Shorter items are found too, but say too little to drop a document for.
 LEAK_WORDS = 8
-# Scripts written without spaces: each character counts as a word.
-UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 BLOCK_BYTES = 16 << 20
 FILTER_BITS = 20
 
@@ -26,6 +24,30 @@ _SEPARATORS = np.ones(256, bool)
 _SEPARATORS[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
 
 
+def unspaced_apart(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Put spaces around each character of scripts that have none between words, so that it counts as a word.
+
+    These are Chinese and Japanese, Thai and Lao, Burmese and Khmer, by the first two bytes of a character.
+    """
+    second = np.append(data[1:], np.uint8(0))
+    three = ((data >= 0xE3) & (data <= 0xE9)) | ((data == 0xE0) & (second >= 0xB8) & (second <= 0xBB))
+    three |= (data == 0xE1) & ((second <= 0x81) | (second == 0x9E) | (second == 0x9F))
+    four = (data == 0xF0) & (second >= 0xA0)
+    first = np.flatnonzero(three | four)
+    if not len(first):
+        return data, offsets
+    spaces = np.sort(np.concatenate((first, first + 3 + four[first])))
+    return np.insert(data, spaces, 0x20), offsets + np.searchsorted(spaces, offsets)
+
+
+def item_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For runs of texts: the first one's row, the hashes of all words, and each text's place among them."""
+    for row, data, offsets in slices(texts):
+        starts, ends, first = word_ranges(*(spaced := unspaced_apart(data, offsets)), _SEPARATORS)
+        (words,) = range_hashes(spaced[0], (starts, ends))
+        yield row, words, first
+
+
 def best_match(pattern: list[int], text: list[int]) -> tuple[int, int]:
     """Smallest edit distance of the pattern to any run of the text, and where the first such run ends.
 
@@ -77,16 +99,14 @@ class ItemPieces:
     fewer words than a piece is one itself.
     """
 
-    def __init__(self, texts: list[str]):
+    def __init__(self, texts: list[str], min_words: int = 1):
         self.words: list[list[int]] = []
         found: dict[int, tuple[list, list]] = defaultdict(lambda: ([], []))
-        for _, data, offsets in slices(pa.array(texts, pa.string())):
-            starts, ends, first = word_ranges(data, offsets, _SEPARATORS)
-            (words,) = range_hashes(data, (starts, ends))
+        for _, words, first in item_words(pa.array(texts, pa.string())):
             for a, b in zip(first[:-1], first[1:]):
                 item, own = len(self.words), words[a:b]
                 self.words.append(own.tolist())
-                if b > a:
+                if b - a >= min_words:
                     length = min(PIECE_WORDS, int(b - a))
                     ((_, runs),) = window_hashes(own, [length])
                     keys, owners = found[length]
@@ -128,9 +148,7 @@ def _search(pieces: ItemPieces, item_ids: list[str | None]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[tuple[int, int, int, int, int]] = []
-            for row, data, offsets in slices(batch.column("text")):
-                starts, ends, first = word_ranges(data, offsets, _SEPARATORS)
-                (words,) = range_hashes(data, (starts, ends))
+            for row, words, first in item_words(batch.column("text")):
                 by_doc: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
                 for length, runs in window_hashes(words, list(pieces.indexes)):
                     for at, item, offset in pieces.indexes[length].hits(runs):
@@ -147,11 +165,7 @@ def _search(pieces: ItemPieces, item_ids: list[str | None]):
     return run
 
 
-def _comparable(text: str) -> Column:
-    return F.regexp_replace(F.lower(text), UNSPACED, " $1 ")
-
-
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES, min_words: int = 1) -> DataFrame:
     """Find every item of ``benchmark`` (item_id, text) in ``docs`` (doc_id, text).
 
     Both are compared as lower-case words without punctuation.  An item of n words
@@ -169,14 +183,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int =
     """
     spark = docs.sparkSession
     ship_library(spark)
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), _comparable("text").alias("text")).where("text is not null")
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.lower("text").alias("text")).where("text is not null")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // block_bytes + 1
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _comparable("text").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower("text").alias("text"))
     found = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        search = _search(ItemPieces([r.text for r in rows]), [r.item_id for r in rows])
+        search = _search(ItemPieces([r.text for r in rows], min_words), [r.item_id for r in rows])
         hits = texts.mapInArrow(search, "doc_id long, item_id string, edits long, first_word long, end_word long")
         found = hits if found is None else found.unionAll(hits)
     return found.withColumn("item_id", F.col("item_id").cast(benchmark.schema["item_id"].dataType))
@@ -184,7 +198,6 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int =
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the rows that hold a benchmark item of ``LEAK_WORDS`` words or more."""
-    telling = benchmark.where(F.regexp_count(_comparable("text"), F.lit(r"[0-9a-z[^\x00-\x7F]]+")) >= LEAK_WORDS)
     row = F.xxhash64("doc_id", "text")
-    leaks = benchmark_matches(docs.select(row.alias("doc_id"), "text"), telling).select(F.col("doc_id").alias("_leak")).distinct()
+    leaks = benchmark_matches(docs.select(row.alias("doc_id"), "text"), benchmark, min_words=LEAK_WORDS).select(F.col("doc_id").alias("_leak")).distinct()
     return docs.join(leaks, row == F.col("_leak"), "left_anti")
