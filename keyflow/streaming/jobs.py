@@ -9,28 +9,29 @@ since, without reprocessing earlier ones.
 
 Exactly-once results come from two rules:
 
-* Deduplication keeps, per micro-batch, the earliest-ingested copy of each
-  event and drops ids already stored by earlier batches: the committed output
-  (or a ``seen`` part committed with it) is the durable set of seen ids, so it
-  survives restarts together with the stream's checkpoint.
+* Deduplication is keyed by event in Spark's own state store.  The state of an
+  event is its earliest-ingested copy so far; it is part of the checkpoint, so it
+  survives restarts, and no micro-batch reads what earlier ones wrote.
 * Writes of a micro-batch are idempotent: appends go to a folder named by the
-  batch id (a replayed batch overwrites its own folder and ignores it when
-  looking up seen ids), and merges into stored tables record the last merged
-  batch id in the same commit as the data, so a replayed batch is skipped.
+  batch id, which a replayed batch overwrites, and merges into stored tables
+  record the last merged batch id in the same commit as the data, so a replayed
+  batch is skipped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keyflow.functions.columns import normalise_action
 from keyflow.operators import itemcf
 from keyflow.plans import catalog
 from keyflow.plans.pipelines import _empty_prefs, merge_preferences
-from keyflow.sources import fs
+from keyflow.session import ship_library
 from keyflow.sources.schemas import CATALOG_CHANGES, INTERACTION_LOG
 from keyflow.sources.tables import VersionedTable
 
@@ -55,30 +56,53 @@ def run_until_caught_up(writer) -> None:
         raise query.exception()
 
 
-def first_copies(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
-    """The earliest-ingested copy of each event in ``batch`` whose id is not in ``seen``; action normalised."""
-    once = itemcf.one_row_per_event(batch.select(*LOG_COLUMNS), [c for c in LOG_COLUMNS if c != "event_id"])
-    if seen is not None:
-        once = once.join(seen.select("event_id"), "event_id", "left_anti")
-    return once.select(*LOG_COLUMNS).withColumn("action", normalise_action("action"))
+def _earliest_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep an event's earliest copy as its state; tell when there is a new one, and which it replaces."""
+    best = min((pair for rows in batches for pair in zip(rows["at"], rows["row"])), key=lambda pair: pair[0])
+    known = state.get if state.exists else None
+    if known is None or best[0] < known[0]:
+        state.update(best)
+        yield pd.DataFrame({"event_id": [key[0]], "row": [best[1]], "replaced": [known and known[1]]})
+
+
+def counted_copies(log: DataFrame, columns: list[str]) -> DataFrame:
+    """The copy that counts for each event of a streamed log, once: the earliest-ingested one.
+
+    Returns event_id, ``new`` (a struct of ``columns``, action normalised) and
+    ``replaced``.  The latter is null, unless a copy that was ingested earlier arrives
+    later; then it is the one that counted so far.
+    """
+    ship_library(log.sparkSession)
+    # Values travel as text: pandas would turn a null in a column of 64-bit ids into a rounded number.
+    values = [normalise_action(c) if c == "action" else F.col(c).cast("string") for c in columns]
+    row = F.to_json(F.struct(*(v.alias(c) for v, c in zip(values, columns))))
+    keyed = log.select("event_id", F.col("ingested_at").cast("string").alias("at"), row.alias("row"))
+    changes = keyed.groupBy("event_id").applyInPandasWithState(
+        _earliest_copy, "event_id long, row string, replaced string", "at string, row string", "append", GroupStateTimeout.NoTimeout
+    )
+    types = {c: log.schema[c].dataType for c in columns}
+
+    def read(text: str) -> Column:
+        parsed = F.from_json(text, ", ".join(f"{c} string" for c in columns))
+        return F.when(F.col(text).isNotNull(), F.struct(*(parsed[c].cast(t).alias(c) for c, t in types.items())))
+
+    return changes.select("event_id", read("row").alias("new"), read("replaced").alias("replaced"))
 
 
 def dedup_events_to_table(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                           files_per_batch: int = 1) -> DataFrame:
     """Append each event once, from its first-arriving copy, to the clean event table at ``out_dir``.
 
-    The table is partitioned by micro-batch id; ids stored by earlier batches
-    are the seen set, read as one column.
+    The table is partitioned by micro-batch id.  In a log that arrives in ingestion
+    order, an event's first copy is its earliest-ingested one.
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        seen = None
-        if fs.exists(spark, out_dir):
-            seen = spark.read.parquet(out_dir).where(F.col("batch") < batch_id)
-        first_copies(batch, seen).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        batch.where("replaced is null").select("event_id", "new.*").write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
 
     log = read_stream(spark, source_dir, INTERACTION_LOG, files_per_batch)
-    run_until_caught_up(log.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(append))
+    copies = counted_copies(log, [c for c in LOG_COLUMNS if c != "event_id"])
+    run_until_caught_up(copies.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(append))
     return read_clean_events(spark, out_dir)
 
 
@@ -87,11 +111,6 @@ def read_clean_events(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(out_dir).select(*LOG_COLUMNS)
 
 
-def _seen_ids(table: VersionedTable) -> DataFrame | None:
-    parts = table.read_parts("seen")
-    return table.spark.read.parquet(*parts) if parts else None
-
-
 def _merge_once(table: VersionedTable, batch_id: int, merge: Callable[[], DataFrame]) -> None:
     """Commit ``merge()`` as the table's next version unless batch ``batch_id`` was merged already."""
     if table.meta().get("batch", -1) >= batch_id:
@@ -108,31 +127,10 @@ def _add_totals(stored: DataFrame, delta: DataFrame) -> DataFrame:
     )
 
 
-def counted_changes(batch: DataFrame, seen: DataFrame | None, columns: list[str]) -> DataFrame:
-    """Copies of this batch that become the counted copy of their event, with the copy they replace.
-
-    The counted copy of an event is its earliest-ingested one.  A batch copy
-    counts when its id was not seen before, or when it was ingested earlier
-    than the copy counted so far (a copy that arrives out of order).  Returns
-    ``event_id, ingested_at, <columns>`` of the new copy and ``_prev_<c>`` of
-    the replaced one (null when the event is new).
-    """
-    new = first_copies(batch, None).select("event_id", "ingested_at", *columns)
-    if seen is None:
-        return new.select("*", *[F.lit(None).cast(new.schema[c].dataType).alias(f"_prev_{c}") for c in ["ingested_at", *columns]])
-    prev = seen.groupBy("event_id").agg(
-        F.min("ingested_at").alias("_prev_ingested_at"),
-        *[F.min_by(c, "ingested_at").alias(f"_prev_{c}") for c in columns],
-    )
-    j = new.join(prev, "event_id", "left")
-    return j.where(F.col("_prev_ingested_at").isNull() | (F.col("ingested_at") < F.col("_prev_ingested_at")))
-
-
 def _signed_totals(changes: DataFrame) -> DataFrame:
-    plus = changes.select("item_id", "action", F.lit(1).alias("_sign"))
-    minus = changes.where(F.col("_prev_ingested_at").isNotNull()).select(
-        F.col("_prev_item_id").alias("item_id"), F.col("_prev_action").alias("action"), F.lit(-1).alias("_sign")
-    )
+    """What a micro-batch adds to each item's totals, less what replaced copies had added."""
+    plus = changes.select("new.*", F.lit(1).alias("_sign"))
+    minus = changes.where("replaced is not null").select("replaced.*", F.lit(-1).alias("_sign"))
     rows = plus.unionByName(minus).where(F.col("item_id").isNotNull())
     return rows.groupBy("item_id").agg(
         F.sum("_sign").alias("events"),
@@ -146,45 +144,44 @@ def item_popularity(spark: SparkSession, source_dir: str, table_dir: str, checkp
     """Live per-item totals (distinct events, views, purchases), merged into a stored table per micro-batch.
 
     Each event counts once, by its earliest-ingested copy, whatever order the
-    copies arrive in: each commit holds the new totals and the copies it
-    counted, and a copy ingested earlier than the counted one moves the event's
-    count from the old copy's item and action to its own.
+    copies arrive in: a copy ingested earlier than the counted one moves the
+    event's count from the old copy's item and action to its own.
     """
     table = VersionedTable(spark, table_dir)
     empty = spark.createDataFrame([], "item_id long, events long, views long, purchases long")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         def parts():
-            changes = counted_changes(batch, _seen_ids(table), ["item_id", "action"])
             stored = table.read(part="totals") if table.exists() else empty
-            totals = _add_totals(stored, _signed_totals(changes)).where(F.col("events") > 0)
-            return {"totals": totals, "seen": changes.select("event_id", "ingested_at", "item_id", "action")}
+            return {"totals": _add_totals(stored, _signed_totals(batch)).where(F.col("events") > 0)}
 
         _merge_once(table, batch_id, parts)
 
-    log = read_stream(spark, source_dir, INTERACTION_LOG, files_per_batch)
-    run_until_caught_up(log.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge))
+    copies = counted_copies(read_stream(spark, source_dir, INTERACTION_LOG, files_per_batch), ["item_id", "action"])
+    run_until_caught_up(copies.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge))
     return table.read(part="totals") if table.exists() else empty
 
 
 def preferences_upsert(spark: SparkSession, source_dir: str, weights: DataFrame, table_dir: str, checkpoint_dir: str,
                        files_per_batch: int = 1) -> DataFrame:
-    """The user-item preference table, with each micro-batch's newly arrived events merged in."""
+    """The user-item preference table, with each micro-batch's newly arrived events merged in.
+
+    An event counts by its first-arriving copy.
+    """
     table = VersionedTable(spark, table_dir)
     w = weights.select(normalise_action("action").alias("action"), F.col("weight").cast("long").alias("weight"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         def parts():
-            new = first_copies(batch, _seen_ids(table))
-            clean = new.join(w, "action").where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
+            clean = batch.where("replaced is null").select("new.*").join(w, "action").where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
             delta = itemcf.preferences(clean, with_last_ts=True)
             stored = table.read(part="prefs") if table.exists() else _empty_prefs(spark)
-            return {"prefs": merge_preferences(stored, delta), "seen": new.select("event_id")}
+            return {"prefs": merge_preferences(stored, delta)}
 
         _merge_once(table, batch_id, parts)
 
-    log = read_stream(spark, source_dir, INTERACTION_LOG, files_per_batch)
-    run_until_caught_up(log.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge))
+    copies = counted_copies(read_stream(spark, source_dir, INTERACTION_LOG, files_per_batch), ["user_id", "item_id", "action", "ts"])
+    run_until_caught_up(copies.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge))
     return table.read(part="prefs") if table.exists() else _empty_prefs(spark)
 
 
@@ -293,8 +290,7 @@ def recommend_refresh(spark: SparkSession, source_dir: str, weights: DataFrame,
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         def parts():
-            new = first_copies(batch, _seen_ids(table))
-            clean = new.join(w, "action").where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
+            clean = batch.where("replaced is null").select("new.*").join(w, "action").where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
             delta = itemcf.preferences(clean, with_last_ts=True)
             prefs = merge_preferences(table.read(part="prefs") if table.exists() else _empty_prefs(spark), delta)
             active = delta.select("user_id").distinct()
@@ -302,10 +298,10 @@ def recommend_refresh(spark: SparkSession, source_dir: str, weights: DataFrame,
             fresh = itemcf.top_n(itemcf.scores(itemcf.partial_scores(active_prefs, nbrs)), active_prefs, n)
             kept = table.read(part="recs").join(active, "user_id", "left_anti") if table.exists() else no_recs
             recs = kept.unionByName(fresh.select("user_id", "rank", "item_id", F.col("score").cast("double")))
-            return {"prefs": prefs, "seen": new.select("event_id"), "recs": recs}
+            return {"prefs": prefs, "recs": recs}
 
         _merge_once(table, batch_id, parts)
 
-    log = read_stream(spark, source_dir, INTERACTION_LOG, files_per_batch)
-    run_until_caught_up(log.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge))
+    copies = counted_copies(read_stream(spark, source_dir, INTERACTION_LOG, files_per_batch), ["user_id", "item_id", "action", "ts"])
+    run_until_caught_up(copies.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge))
     return table.read(part="recs") if table.exists() else no_recs

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from helpers import run_sql
@@ -94,3 +95,24 @@ def test_flagship_plan_has_no_cartesian_product_and_prunes_columns(spark, sf001)
     for line in plan.splitlines():
         if "interaction_log" in line and "ReadSchema" in line:
             assert "props" not in line.split("ReadSchema")[1]
+
+
+def test_walks_come_by_items_as_often_as_expected(spark):
+    rng = np.random.default_rng(7)
+    # One item that all users have, and one user of nearly all items.
+    table = rng.integers(1, 6, (30, 70)) * (rng.random((30, 70)) < 0.08)
+    table[:, 0], table[3, 1:60] = 3, 2
+    rows = [(int(u), int(i), int(table[u, i])) for u, i in zip(*np.nonzero(table))]
+    walks = 20_000
+    prefs = spark.createDataFrame(rows, "user_id long, item_id long, pref long")
+    scores = analytics.walk_scores(prefs, walks).collect()
+    got = np.zeros(table.shape)
+    for r in scores:
+        got[r.user_id, r.item_id] = r.score
+    chosen = table / table.sum(axis=1, keepdims=True)
+    moves = ((table > 0) / np.maximum((table > 0).sum(axis=0), 1)).T @ chosen
+    want = 0.7 * chosen @ moves + 0.49 * chosen @ moves @ moves
+    # Six standard deviations of the number of visits.
+    assert (np.abs(got - want) <= 6 * np.sqrt(want / walks) + 1e-4).all()
+    assert np.allclose(got.sum(axis=1), 0.7 + 0.49)
+    assert sorted(analytics.walk_scores(prefs.repartition(5), walks).collect()) == sorted(scores)
