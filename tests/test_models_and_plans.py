@@ -116,3 +116,12 @@ def test_walks_come_by_items_as_often_as_expected(spark):
     assert (np.abs(got - want) <= 6 * np.sqrt(want / walks) + 1e-4).all()
     assert np.allclose(got.sum(axis=1), 0.7 + 0.49)
     assert sorted(analytics.walk_scores(prefs.repartition(5), walks).collect()) == sorted(scores)
+
+
+def test_items_are_paired_by_one_join(spark):
+    prefs = spark.createDataFrame([(1, 2, 3), (1, 4, 1), (2, 2, 1)], "user_id long, item_id long, pref long")
+    recs = itemcf.recommend(prefs)
+    recs.collect()
+    plan = recs._jdf.queryExecution().optimizedPlan().toString()
+    paired = [line for line in plan.splitlines() if "Join Inner" in line and "<=" in line]
+    assert len(paired) == 1, plan
