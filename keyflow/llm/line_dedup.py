@@ -14,7 +14,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     Every three lines in a row, overlapping, form a window.  Where a window
     occurs more than once in ``docs`` (doc_id, text), the occurrence with the
     smallest doc_id and line stays; the lines under the others are removed, and
-    windows that overlap or touch remove one longer passage.
+    windows that overlap or touch remove one longer passage.  A later
+    window leaves the lines that it shares with its own first occurrence.
 
     One row per input row: doc_id, text (without the removed lines), n_lines and
     n_removed.  Windows without a letter or digit do not count.  Texts of fewer
@@ -36,10 +37,13 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     )
     repeated = windows.groupBy("window").agg(F.min("place").alias("_first"), F.max("place").alias("_last")).where("_first < _last")
     later = windows.join(repeated, "window").where("place > _first")
-    covered = later.groupBy(F.col("place.doc_id").alias("_id"), F.col("place._hash").alias("_text")).agg(F.collect_set("place.line").alias("_starts"))
+    same_text = F.col("place.doc_id").eqNullSafe(F.col("_first.doc_id")) & (F.col("place._hash") == F.col("_first._hash"))
+    after_first = F.when(same_text, F.greatest("place.line", F.col("_first.line") + WINDOW_LINES)).otherwise(F.col("place.line"))
+    span = F.struct(after_first.alias("from"), (F.col("place.line") + (WINDOW_LINES - 1)).alias("to"))
+    covered = later.groupBy(F.col("place.doc_id").alias("_id"), F.col("place._hash").alias("_text")).agg(F.collect_set(span).alias("_spans"))
 
     own = keyed["doc_id"].eqNullSafe(F.col("_id")) & (keyed["_hash"] == F.col("_text"))
-    positions = F.flatten(F.transform("_starts", lambda at: F.sequence(at, at + (WINDOW_LINES - 1))))
+    positions = F.flatten(F.transform("_spans", lambda span: F.sequence(span["from"], span["to"])))
     numbered = F.transform(lines, lambda line, at: F.struct(at.alias("at"), line.alias("line")))
     removed = F.array_distinct(positions)
     gone = F.map_from_arrays(removed, F.transform(removed, lambda _: F.lit(True)))

@@ -179,6 +179,13 @@ def test_line_dedup_equals_brute_force(spark):
     assert {r.doc_id: r.n_removed for r in got} == {i: len(places[i]) for i, _ in docs}
 
 
+def test_a_passage_that_overlaps_itself_keeps_its_first_occurrence(spark):
+    texts = ["a a a a b", "a a a", "c d c d c d c"]
+    docs = spark.createDataFrame([(i, text.replace(" ", "\n")) for i, text in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.text.split("\n") for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {0: ["a", "a", "a", "b"], 1: [""], 2: ["c", "d", "c"]}
+
+
 def test_mix_comes_near_its_targets_and_repeats_itself(spark):
     rng = random.Random(11)
     rows = []
