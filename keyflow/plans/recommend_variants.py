@@ -112,17 +112,14 @@ def popularity(prefs: DataFrame) -> DataFrame:
     return prefs.groupBy("item_id").agg(F.count(F.lit(1)).alias("users"))
 
 
-def top_unseen_by_rank(seen: DataFrame, ranked: DataFrame, n: int) -> DataFrame:
-    """For each user in ``seen``, the first ``n`` items of a global ranking the user has not seen.
+def first_free_positions(taken: DataFrame, n: int) -> DataFrame:
+    """For each user in ``taken`` (user_id, pos), the ``n`` smallest positions from 1 on that are not taken, ranked.
 
-    ``ranked`` has ``pos`` (1..M, no gaps) per ``item_id``.  Instead of pairing
-    every user with every item, the gaps between the positions of each user's
-    seen items are computed with a window; only positions inside the first
-    ``n`` unseen slots are generated and looked up with an equi-join.
+    The gaps between a user's taken positions are computed with a window, and
+    only positions inside the first ``n`` free slots are generated.
     """
-    s = seen.join(ranked.select("item_id", "pos"), "item_id").select("user_id", "pos")
     w = Window.partitionBy("user_id").orderBy("pos")
-    s = s.select(
+    s = taken.select(
         "user_id", "pos",
         F.row_number().over(w).alias("r"),
         F.coalesce(F.lag("pos").over(w), F.lit(0)).alias("prev"),
@@ -138,9 +135,19 @@ def top_unseen_by_rank(seen: DataFrame, ranked: DataFrame, n: int) -> DataFrame:
     )
     gaps = gaps_before.unionByName(tail).where((F.col("before") < n) & (F.col("start") <= F.col("end")))
     take = F.least(F.col("end") - F.col("start") + 1, F.lit(n) - F.col("before"))
-    slots = gaps.select(
+    return gaps.select(
         "user_id", "start", "before", F.explode(F.sequence(F.col("start"), F.col("start") + take - 1)).alias("pos")
     ).select("user_id", "pos", (F.col("before") + F.col("pos") - F.col("start") + 1).alias("rank"))
+
+
+def top_unseen_by_rank(seen: DataFrame, ranked: DataFrame, n: int) -> DataFrame:
+    """For each user in ``seen``, the first ``n`` items of a global ranking the user has not seen.
+
+    ``ranked`` has ``pos`` (1..M, no gaps) per ``item_id``.  Free positions are
+    looked up with an equi-join, so no step pairs every user with every item.
+    """
+    taken = seen.join(ranked.select("item_id", "pos"), "item_id").select("user_id", "pos")
+    slots = first_free_positions(taken, n)
     return slots.join(ranked, "pos").select("user_id", F.col("rank").cast("int").alias("rank"), "item_id", "users")
 
 

@@ -11,6 +11,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,6 +67,7 @@ def write_replacing(
     inputs: list[str] | None = None,
     partition_by: list[str] | None = None,
     sort_by: list | None = None,
+    check: Callable[[DataFrame], None] | None = None,
     **options: str,
 ) -> None:
     """Replace ``output`` with the rows of ``df``.
@@ -76,7 +78,8 @@ def write_replacing(
     any point leaves the old rows readable.  The old output stays beside the new
     one as ``_previous-<name>-<id>``, which Spark skips when it reads the parent
     folder; the caller decides when to delete it.  ``inputs`` (default: what
-    ``df`` reads) must not overlap ``output``.
+    ``df`` reads) must not overlap ``output``.  ``check`` gets the written rows
+    before the swap; if it raises an error, the old output stays.
     """
     spark = df.sparkSession
     check_output(spark, output, inputs if inputs is not None else input_roots(df))
@@ -87,6 +90,8 @@ def write_replacing(
     writer = (rows.select("value") if fmt == "text" and "value" in rows.columns else rows).write.mode("errorifexists").format(fmt).options(**options)
     try:
         (writer.partitionBy(*partition_by) if partition_by else writer).save(staging)
+        if check:
+            check(spark.read.format(fmt).options(**options).load(staging))
         replaced = fs.exists(spark, output)
         if replaced and not fs.rename(spark, output, previous):
             raise OSError(f"{output!r} cannot be moved aside")
