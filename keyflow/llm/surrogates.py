@@ -21,7 +21,7 @@ _NAME = r"(?:d['’]\p{Lu}|\p{Lu}['’]\p{Lu}|\p{Lu}['’](?=\p{L}{4})|\p{Lu}\p{
 # What may stand before a name: further titles, initials and particles.
 _BEFORE = r"(?:(?:Dr|Prof|Dra)\b\.? ?|\p{Lu}(?:\. ?| )|(?:van|von|der|den|de|del|della|di|da|dos|du|zu|ter|ten|bin|ibn|al|de las?|de los) ){0,8}"
 # One capitalised word, read once and without going back; one that begins an e-mail address is left to that.
-_WORD = rf"{_NO_NAME}(?![\w.%+-]*+@)\p{{Lu}}[\p{{L}}\p{{M}}]*+(?:-[\p{{L}}\p{{M}}]++|['’]\p{{Lu}}[\p{{L}}\p{{M}}]++){{0,4}}+"
+_WORD = rf"(?=\p{{Lu}}){_NO_NAME}(?![\w.%+-]*+@)\p{{Lu}}[\p{{L}}\p{{M}}]*+(?:-[\p{{L}}\p{{M}}]++|['’]\p{{Lu}}[\p{{L}}\p{{M}}]++){{0,4}}+"
 
 CARD_NUMBERS = [
     r"6\d{3}(?:[ -]?\d{4}){3}[ -]?\d{3}",
@@ -57,7 +57,8 @@ PATTERNS = {
     # Capitalised words in a row: names without a title, if the corpus has them with one elsewhere.
     "untitled": rf"(?<![\w'’.%+-]){_WORD}(?: {_WORD}){{1,5}}",
 }
-ANY = "|".join(PATTERNS.values())
+# Nothing starts inside a word, unless the last match ended there.  Asking this once spares each kind the question.
+ANY = rf"(?:\G|(?<!\w))(?:{'|'.join(PATTERNS.values())})"
 # Texts without any of these characters or titles hold no entity; a cheap test that spares most of them the full search.
 HINT = rf"@|\d[ .-]?\(?\d|\p{{L}} \p{{Lu}}|{_TITLES}"
 NUMBERS = ["phone", "ssn", "card", "ip"]
@@ -292,7 +293,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     by_text = replaced.groupBy(F.col("doc_id").alias("_id"), F.col("_hash").alias("_text")).agg(
         F.array_sort(F.collect_list(F.struct("at", new.alias("new")))).alias("_new"), F.count("surrogate").cast("int").alias("n_replaced")
     )
+    # Texts in which nothing is replaced stay as they are, without another search.
+    by_text = by_text.where("n_replaced > 0")
     own = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_text"))
     text = F.array_join(F.zip_with(F.split("text", ANY), F.col("_new.new"), lambda gap, to: F.concat(gap, F.coalesce(to, F.lit("")))), "")
-    changed = held.join(by_text, own).select("doc_id", text.alias("text"), "n_replaced")
-    return keyed.where(~holds).select("doc_id", "text", F.lit(0).alias("n_replaced")).unionAll(changed)
+    changed = F.when(F.col("_new").isNotNull(), text).otherwise(F.col("text"))
+    return keyed.join(by_text, own, "left").select("doc_id", changed.alias("text"), F.coalesce("n_replaced", F.lit(0)).alias("n_replaced"))
