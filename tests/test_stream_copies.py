@@ -35,3 +35,11 @@ def test_first_micro_batch_gives_its_earliest_copy(spark, tmp_path):
     _arrive(spark, log, [_row(1, 12, 9), _row(3, 30, 9)])
     rows = jobs.dedup_events_to_table(spark, log, out, checkpoint).collect()
     assert sorted((r.event_id, r.item_id) for r in rows) == [(1, 10), (2, 20), (3, 30)]
+
+
+def test_earlier_copy_moves_the_count_also_when_it_arrives_last(spark, tmp_path):
+    log, table, checkpoint = (f"{tmp_path}/{name}" for name in ("log", "table", "checkpoint"))
+    for rows in ([_row(1, 10, 5), _row(2, 10, 5)], [_row(1, 11, 7)], [_row(1, 12, 3, "purchase"), _row(1, 13, 4)]):
+        _arrive(spark, log, rows)
+        totals = jobs.item_popularity(spark, log, table, checkpoint)
+    assert sorted(tuple(r) for r in totals.collect()) == [(10, 1, 1, 0), (12, 1, 0, 1)]
