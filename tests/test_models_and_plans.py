@@ -125,3 +125,12 @@ def test_items_are_paired_by_one_join(spark):
     plan = recs._jdf.queryExecution().optimizedPlan().toString()
     paired = [line for line in plan.splitlines() if "Join Inner" in line and "<=" in line]
     assert len(paired) == 1, plan
+
+
+def test_conditional_neighbours_read_the_pairs_as_often_as_cosine_ones(spark):
+    history = spark.createDataFrame([(1, 10), (1, 11), (2, 10), (2, 11), (2, 12)], "user_id long, item_id long")
+    pairs = itemcf.cooccurrence(history)
+    joins = [itemcf.neighbours(pairs, 2, measure)._jdf.queryExecution().optimizedPlan().toString().count("Join Inner") for measure in ("conditional", "cosine")]
+    assert joins[0] == joins[1]
+    found = itemcf.neighbours(pairs, 2, "conditional").select("item_a", "rank", "item_b").collect()
+    assert sorted(tuple(r) for r in found) == [(10, 1, 11), (10, 2, 12), (11, 1, 10), (11, 2, 12), (12, 1, 10), (12, 2, 11)]
