@@ -134,3 +134,35 @@ def test_conditional_neighbours_read_the_pairs_as_often_as_cosine_ones(spark):
     assert joins[0] == joins[1]
     found = itemcf.neighbours(pairs, 2, "conditional").select("item_a", "rank", "item_b").collect()
     assert sorted(tuple(r) for r in found) == [(10, 1, 11), (10, 2, 12), (11, 1, 10), (11, 2, 12), (12, 1, 10), (12, 2, 11)]
+
+
+def test_pairs_and_scores_are_shuffled_once(spark):
+    prefs = spark.createDataFrame([(1, 2, 3), (1, 4, 1), (2, 2, 1), (2, 5, 1)], "user_id long, item_id long, pref long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        nbrs = itemcf.neighbours(itemcf.cooccurrence(prefs, with_sizes=True), 20, "cosine")
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in (nbrs, itemcf.scores(itemcf.partial_scores(prefs, nbrs)))]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffles = [[line for line in plan.splitlines() if "Exchange hashpartitioning(" in line] for plan in plans]
+    assert sum("hashpartitioning(item_a" in line for line in shuffles[0]) == 1
+    assert not any("item_b" in line for line in shuffles[0])
+    assert not any("hashpartitioning(user_id" in line and "item_id" in line.split("), ")[0] for line in shuffles[1])
+
+
+def test_pairs_of_histories_longer_than_a_block(spark):
+    rng = np.random.default_rng(3)
+    held = {user: sorted(rng.choice(400, size, replace=False).tolist()) for user, size in ((1, 250), (2, 100), (3, 101), (4, 1))}
+    history = spark.createDataFrame([(u, i) for u, items in held.items() for i in items], "user_id long, item_id long")
+    want = Counter((a, b) for items in held.values() for a in items for b in items)
+    assert {(r.item_a, r.item_b): r.n for r in itemcf.cooccurrence(history).collect()} == want
+    sized = {(r.item_a, r.item_b): (r.n, r.n_a, r.n_b) for r in itemcf.cooccurrence(history, with_sizes=True).collect()}
+    assert sized == {(a, b): (n, want[a, a], want[b, b]) for (a, b), n in want.items()}
+
+
+def test_best_unseen_items_of_a_user_who_saw_the_best_ones(spark):
+    scores = spark.createDataFrame([(u, i, 100 - i) for u in (1, 2) for i in range(50)], "user_id long, item_id long, score long")
+    seen = spark.createDataFrame([(1, i) for i in [*range(30), 31, 90]], "user_id long, item_id long")
+    found = sorted((r.user_id, r.rank, r.item_id) for r in itemcf.top_n(scores, seen, 3).collect())
+    assert found == [(1, 1, 30), (1, 2, 32), (1, 3, 33), (2, 1, 0), (2, 2, 1), (2, 3, 2)]
