@@ -166,3 +166,13 @@ def test_best_unseen_items_of_a_user_who_saw_the_best_ones(spark):
     seen = spark.createDataFrame([(1, i) for i in [*range(30), 31, 90]], "user_id long, item_id long")
     found = sorted((r.user_id, r.rank, r.item_id) for r in itemcf.top_n(scores, seen, 3).collect())
     assert found == [(1, 1, 30), (1, 2, 32), (1, 3, 33), (2, 1, 0), (2, 2, 1), (2, 3, 2)]
+
+
+def test_explaining_moves_only_the_recommended_lists(spark):
+    prefs = spark.createDataFrame([(1, 2, 3), (1, 4, 1), (2, 2, 1)], "user_id long, item_id long, pref long")
+    nbrs = spark.createDataFrame([(2, 4, 5), (2, 6, 2), (4, 6, 1)], "item_a long, item_b long, sim long")
+    recs = spark.createDataFrame([(1, 1, 6), (2, 1, 4)], "user_id long, rank int, item_id long")
+    why = itemcf.explain(prefs, recs, nbrs)
+    plan = why._jdf.queryExecution().executedPlan().toString()
+    assert not any("hashpartitioning(user_id" in line and "item_id" in line.split("), ")[0] for line in plan.splitlines())
+    assert sorted(tuple(r) for r in why.collect()) == [(1, 6, 2, 1, 6), (1, 6, 4, 1, 1), (2, 4, 2, 1, 5)]
