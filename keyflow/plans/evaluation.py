@@ -82,7 +82,7 @@ def compare_recommenders_holdout(spark: SparkSession, data_dir: str) -> DataFram
     later = clean.where(F.col("ts") >= split).select("user_id", "item_id").distinct()
     test = stored(later.join(train, ["user_id", "item_id"], "left_anti").join(train, "user_id", "left_semi"), "test")
     judged = train.join(test, "user_id", "left_semi")
-    pairs = stored(itemcf.cooccurrence(itemcf.capped_history(train, HISTORY_CAP)), "pairs")
+    pairs = stored(itemcf.cooccurrence(itemcf.capped_history(train, HISTORY_CAP), with_sizes=True), "pairs")
 
     by_count = itemcf.scores(itemcf.partial_scores(judged, itemcf.neighbours(pairs, NEIGHBOURS, "count")))
     by_cosine = itemcf.scores(
