@@ -118,6 +118,14 @@ def test_walks_come_by_items_as_often_as_expected(spark):
     assert sorted(analytics.walk_scores(prefs.repartition(5), walks).collect()) == sorted(scores)
 
 
+def test_users_of_an_item_share_its_walks(spark):
+    prefs = spark.range(200).selectExpr("id AS user_id", "explode(array(1L, 2L)) AS item_id", "1L AS pref")
+    scores = analytics.walk_scores(prefs, 50)
+    # Each user sends 25 walks to each item, and all users are served by the same 25.
+    assert {r["sum(score)"] for r in scores.groupBy("user_id").sum("score").collect()} == {1.19}
+    assert scores.select("item_id", "score").distinct().count() == 2
+
+
 def test_items_are_paired_by_one_join(spark):
     prefs = spark.createDataFrame([(1, 2, 3), (1, 4, 1), (2, 2, 1)], "user_id long, item_id long, pref long")
     recs = itemcf.recommend(prefs)
