@@ -6,6 +6,7 @@ import math
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from helpers import run_sql
 from keyflow.operators import graph, sketches
@@ -81,6 +82,24 @@ def test_pagerank_matches_eigenvector(spark):
         assert abs(got[node] - value) <= 1e-4 * value
 
 
+def test_pagerank_reads_its_edges_once(spark, monkeypatch):
+    monkeypatch.setattr(graph, "EDGE_LIST", 3)
+    edges = [(1, b, float(b)) for b in range(2, 12)] + [(b, 1 + b % 4, 1.0) for b in range(2, 9)]
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(weight):
+        read.add(1)
+        return weight
+
+    df = spark.createDataFrame(edges, "src long, dst long, weight double").select("src", "dst", counted("weight").alias("weight"))
+    got = {r.node: r.pr for r in graph.pagerank(df).collect()}
+    assert read.value == len(edges)
+    exact = _exact_pagerank(edges)
+    assert set(got) == set(exact)
+    assert all(abs(got[node] - value) <= 1e-4 * value for node, value in exact.items())
+
+
 def test_approx_distinct_within_error(spark):
     rng = random.Random(7)
     rows = [(1, u) for u in range(5000)] + [(2, u % 37) for u in range(2000)] + [(3, None), (3, None)]
