@@ -100,6 +100,14 @@ def test_pagerank_reads_its_edges_once(spark, monkeypatch):
     assert all(abs(got[node] - value) <= 1e-4 * value for node, value in exact.items())
 
 
+def test_signatures_are_made_where_their_members_are(spark):
+    df = spark.range(3000).selectExpr("id % 700 AS item", "id AS user")
+    plan = sketches.minhash_signatures(df, "item", "user", 8)._jdf.queryExecution().executedPlan().toString()
+    # One shuffle, of members and not of half-made signatures.
+    assert plan.count("Exchange") == 1
+    assert "HashAggregate" not in plan.split("Exchange")[1]
+
+
 def test_approx_distinct_within_error(spark):
     rng = random.Random(7)
     rows = [(1, u) for u in range(5000)] + [(2, u % 37) for u in range(2000)] + [(3, None), (3, None)]
