@@ -54,6 +54,20 @@ SELECT item_a, item_b, CAST(sum(change) AS BIGINT) AS n, max(day) AS changed_on
 FROM changes GROUP BY ALL HAVING sum(change) > 0"""
 
 
+def leading_spans(day_prefs: DataFrame, cap: int) -> DataFrame:
+    """user_id, item_id, day, until, pref: the preferences that can stand among a user's first ``cap`` on some day.
+
+    A preference stays the same from ``day`` up to the day before ``until`` (null: for good).
+    Where more than ``cap`` items of a user do so over the same days, the first ``cap``
+    outrank the others on each of them.  So a very long history is cut before it is ranked
+    day by day.
+    """
+    by_day = Window.partitionBy("user_id", "item_id").orderBy("day")
+    spans = day_prefs.select("user_id", "item_id", "day", F.lead("day").over(by_day).alias("until"), F.sum("pref").over(by_day).alias("pref"))
+    best_first = Window.partitionBy("user_id", "day", "until").orderBy(F.col("pref").desc(), "item_id")
+    return spans.withColumn("_pos", F.row_number().over(best_first)).where(F.col("_pos") <= cap).drop("_pos")
+
+
 def history_moves(day_prefs: DataFrame, cap: int) -> DataFrame:
     """Which items each user's capped history held before and after each day.
 
@@ -65,8 +79,8 @@ def history_moves(day_prefs: DataFrame, cap: int) -> DataFrame:
     days = days.unionByName(days.select("user_id", F.lit(BEFORE).alias("day")).distinct())
     days = days.withColumn("next_day", F.lead("day").over(Window.partitionBy("user_id").orderBy("day")))
     upto = days.select(F.col("user_id").alias("_user"), F.col("day").alias("_day"), "next_day")
-    prefs = day_prefs.join(upto, (F.col("user_id") == F.col("_user")) & (F.col("day") <= F.col("_day")))
-    prefs = prefs.groupBy("user_id", "_day", "next_day", "item_id").agg(F.sum("pref").alias("pref"))
+    lasts = (F.col("day") <= F.col("_day")) & (F.col("until").isNull() | (F.col("_day") < F.col("until")))
+    prefs = leading_spans(day_prefs, cap).join(upto, (F.col("user_id") == F.col("_user")) & lasts)
     best_first = Window.partitionBy("user_id", "_day").orderBy(F.col("pref").desc(), "item_id")
     held = prefs.withColumn("_pos", F.row_number().over(best_first)).where(F.col("_pos") <= cap)
     after = F.struct(F.col("_day").alias("day"), F.lit(0).alias("was"), F.lit(1).alias("now"))

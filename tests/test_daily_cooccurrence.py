@@ -65,3 +65,22 @@ def test_a_day_before_a_finished_one_is_refused(spark, weights, tmp_path):
     daily.refresh_cooccurrence(spark, late, weights, str(tmp_path / "t"), days_per_commit=9)
     with pytest.raises(ValueError, match="finished"):
         daily.refresh_cooccurrence(spark, spark.createDataFrame(rows, SCHEMA), weights, str(tmp_path / "t"))
+
+
+def test_a_long_history_is_cut_before_it_is_ranked_day_by_day(spark):
+    days = [dt.date(2026, 3, day) for day in (1, 2, 3)]
+    # Every third item gets more on the second day; the last one leads from the third day on.
+    rows = [(1, item, days[0], 1 + item % 5) for item in range(600)]
+    rows += [(1, item, days[1], 2) for item in range(0, 600, 3)] + [(1, 599, days[2], 50)]
+    prefs = spark.createDataFrame(rows, "user_id long, item_id long, day date, pref long")
+    # Spans from the first day to the second, to the third and for good, and one from each later day.
+    assert daily.leading_spans(prefs, 4).count() == 4 + 1 + 4 + 4 + 1
+
+    held = {}
+    for day in days:
+        sums = Counter()
+        for _, item, at, pref in rows:
+            sums[item] += pref if at <= day else 0
+        held[day] = {item for item, _ in sorted(((i, n) for i, n in sums.items() if n), key=lambda x: (-x[1], x[0]))[:4]}
+    moves = daily.history_moves(prefs, 4).where("now = 1").collect()
+    assert {day: {r.item_id for r in moves if r.day == day} for day in days} == held
