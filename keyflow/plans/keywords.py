@@ -27,7 +27,9 @@ SELECT doc_id, CAST(rank AS INTEGER) AS rank, token, tf, df, score FROM r WHERE
 
 def words_per_document(docs: DataFrame) -> DataFrame:
     """doc_id, token and tf: how often each lower-cased word occurs in each document."""
-    tokens = docs.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(TOKEN_REGEX), F.lit(0))).alias("token"))
+    # A text takes less room than its words one by one, and where it arrives its words need no further shuffle.
+    texts = docs.select("doc_id", "text").repartition("doc_id")
+    tokens = texts.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(TOKEN_REGEX), F.lit(0))).alias("token"))
     return tokens.groupBy("doc_id", F.lower("token").alias("token")).agg(F.count(F.lit(1)).alias("tf"))
 
 
