@@ -23,7 +23,9 @@ SELECT token, doc_id, list(position ORDER BY position) AS positions FROM p GROUP
 
 def word_positions(docs: DataFrame) -> DataFrame:
     """``token, doc_id, positions``: where each lower-cased word stands among the words of each document, from 0."""
-    words = docs.select("doc_id", F.posexplode(tokens("text")).alias("position", "token"))
+    # A text takes less room than its words one by one, and where it arrives its words need no further shuffle.
+    texts = docs.select("doc_id", "text").repartition("doc_id")
+    words = texts.select("doc_id", F.posexplode(tokens("text")).alias("position", "token"))
     return words.groupBy("token", "doc_id").agg(F.sort_array(F.collect_list("position")).alias("positions"))
 
 

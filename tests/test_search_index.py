@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 import regex
 
-from keyflow.plans import search_index
+from keyflow.plans import keywords, search_index
 
 DOCS = [
     (1, "The cat sat. The CAT ran, the cat-flap shut"),
@@ -47,3 +47,10 @@ def test_an_empty_phrase_is_refused(index):
 def test_a_search_reads_one_folder_and_filters_row_groups(index):
     plan = search_index.find_word(index, "cat")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(part" in plan and "EqualTo(token,cat)" in plan
+
+
+@pytest.mark.parametrize("count_words", [search_index.word_positions, keywords.words_per_document])
+def test_texts_are_shuffled_and_not_their_words(spark, count_words):
+    plan = count_words(spark.createDataFrame(DOCS, "doc_id long, text string"))._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange " in line]
+    assert len(shuffles) == 1 and regex.search(r"hashpartitioning\(doc_id#\d+L, \d+\)", shuffles[0])
